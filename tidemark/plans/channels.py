@@ -201,7 +201,7 @@ def write_cards(spark: SparkSession, cards: DataFrame, path: str) -> None:
 
 
 def read_cards(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CARD_SCHEMA).option("basePath", path).parquet(path).select(
+    return spark.read.schema(CARD_SCHEMA).parquet(path).select(
         *C.SNAPSHOT_COLUMNS
     )
 

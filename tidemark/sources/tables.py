@@ -27,9 +27,4 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     The explicit schema keeps ``date`` as text even when it is a partition
     column, and puts the columns back in sink order.
     """
-    return (
-        spark.read.schema(schemas.OBSERVATION)
-        .option("basePath", path)
-        .parquet(path)
-        .select(*schemas.OBSERVATION_NAMES)
-    )
+    return spark.read.schema(schemas.OBSERVATION).parquet(path).select(*schemas.OBSERVATION_NAMES)
