@@ -55,7 +55,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
     cleaned = lines.select(
         "file_path", "uploaded_at", "line_number", "line", _clean_line().alias("_text")
     ).where((F.col("line_number") != 1) & (F.col("_text") != ""))
-    fields = csv_fields(F.col("_text"))
+    # Split each line once: a one-row generator stops the optimizer from
+    # copying the split into every check that reads the fields.
+    fields = F.explode(F.array(csv_fields(F.col("_text"))))
     with_fields = cleaned.select("*", *path_parts(), fields.alias("_f"))
     f = F.col("_f")
     date_text = f[0]

@@ -104,36 +104,55 @@ def write_partitioned_by_date(df: DataFrame, path: str) -> None:
     )
 
 
-def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh staging folder and return it read back.
+def stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh staging folder; return it read back, and the folder.
 
     This cuts the lineage, so the result no longer depends on the tables
     it was computed from and may overwrite them.
     """
     path = config.scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that ``stage`` created in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``df`` via a staged copy."""
-    staged = stage(spark, require_columns(conform(df)), "replace")
+    staged, folder = stage(spark, require_columns(conform(df)), "replace")
     staged.write.mode("overwrite").parquet(path)
+    remove_staged(spark, folder)
 
 
-def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Overwrite only the ``date`` partitions that ``df`` has rows for.
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, by: list[str]) -> None:
+    """Overwrite only the partitions (folders of ``by`` values) that ``df`` has rows for.
 
     Uses dynamic partition overwrite: partitions absent from ``df`` are left
     untouched.  ``df`` is staged first so it may be computed from ``path``.
     """
-    staged = stage(spark, require_columns(conform(df)), "partitions")
+    staged, folder = stage(spark, df, "partitions")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+        staged.repartition(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    remove_staged(spark, folder)
+
+
+def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Overwrite the ``date`` partitions of an observation store that ``df`` covers."""
+    replace_partitions(spark, require_columns(conform(df)), path, ["date"])
+
+
+def is_complete_table(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write left its success marker at ``path``."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 __all__ = [
@@ -142,7 +161,11 @@ __all__ = [
     "check_schema_evolution",
     "conform",
     "read_store",
+    "is_complete_table",
+    "path_exists",
     "replace_date_partitions",
+    "replace_partitions",
+    "remove_staged",
     "replace_table",
     "require_columns",
     "stage",
