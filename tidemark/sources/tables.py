@@ -12,13 +12,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    Landed payloads are few, large rows whose JSON parsing dominates the
+    work.  A small payload table stored as one Parquet row group is read by
+    one task, which would leave all parsing on a single core.  Large tables
+    already split into many more partitions than cores and are returned
+    unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its fixed schema; nothing is inferred.
 
     Parquet column pruning and filter pushdown apply to whatever the caller
-    selects and filters afterwards.
+    selects and filters afterwards.  The payload table is spread over the
+    cores (see ``spread``).
     """
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(df) if name == "payloads" else df
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
