@@ -71,7 +71,11 @@ def load_batch_with_elevation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_weather_run(
-    spark: SparkSession, root: str, store_path: str, quarantine_path: str
+    spark: SparkSession,
+    root: str,
+    store_path: str,
+    quarantine_path: str,
+    payloads: DataFrame | None = None,
 ) -> None:
     """Load every run's landed payloads into the store at ``store_path``.
 
@@ -80,10 +84,12 @@ def ingest_weather_run(
     runs are appended in sink order.  When the non-dry runs have payloads
     but none was accepted, nothing is written and ``NoAcceptedPayloads`` is
     raised.  The judged payloads are persisted once because they feed the
-    quarantine, the guard and the load.
+    quarantine, the guard and the load.  ``payloads`` defaults to the
+    folder's landed ``payloads`` table.
     """
     config.use_utc(spark)
-    judged = judged_payloads(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = payloads if payloads is not None else read_table(spark, root, "payloads")
+    judged = P.judge_payloads(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         runs = read_table(spark, root, "run_requests")
         live = judged.join(runs.where(~F.col("dry_run")).select("run_id"), "run_id", "left_semi")
