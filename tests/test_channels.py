@@ -186,3 +186,18 @@ def test_directory_restatements_late(spark, sf):
         if u.date() > named:
             late.append((p, u, b, c, named, (u.date() - named).days))
     assert_same_rows(spark_rows(J.late_uploads(spark, root)), late)
+
+
+def test_cards_keep_history_and_rerun_replaces_one_date(spark, scratch):
+    import os
+    import uuid
+
+    root = f"{data_dir()}/sf0.01"
+    path = os.path.join(scratch, f"cards-{uuid.uuid4().hex[:8]}")
+    J.channel_weekly_snapshot(spark, root, "2025-12-22", path)
+    J.channel_weekly_snapshot(spark, root, "2025-12-29", path)
+    first = spark_rows(J.read_cards(spark, path))
+    J.channel_weekly_snapshot(spark, root, "2025-12-22", path)
+    again = spark_rows(J.read_cards(spark, path))
+    assert {r[0] for r in again} == {dt.date(2025, 12, 22), dt.date(2025, 12, 29)}
+    assert_same_rows(again, first)

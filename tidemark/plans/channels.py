@@ -186,18 +186,14 @@ def write_cards(spark: SparkSession, cards: DataFrame, path: str) -> None:
     present in ``cards``, so earlier report dates stay as history and
     re-running one date replaces just that date.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            cards.select(*C.SNAPSHOT_COLUMNS)
-            .repartition("as_of", "brand")
-            .write.mode("overwrite")
-            .partitionBy("as_of", "brand")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        cards.select(*C.SNAPSHOT_COLUMNS)
+        .repartition("as_of", "brand")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("as_of", "brand")
+        .parquet(path)
+    )
 
 
 def read_cards(spark: SparkSession, path: str) -> DataFrame:

@@ -132,16 +132,18 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, by: list[str]) -> None:
     """Overwrite only the partitions (folders of ``by`` values) that ``df`` has rows for.
 
-    Uses dynamic partition overwrite: partitions absent from ``df`` are left
-    untouched.  ``df`` is staged first so it may be computed from ``path``.
+    Uses dynamic partition overwrite (as a write option, so the session's
+    setting is untouched): partitions absent from ``df`` are left untouched.
+    ``df`` is staged first so it may be computed from ``path``.
     """
     staged, folder = stage(spark, df, "partitions")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.repartition(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        staged.repartition(*by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by)
+        .parquet(path)
+    )
     remove_staged(spark, folder)
 
 
