@@ -49,6 +49,7 @@ def test_incremental_ingest_matches_batch_upsert(spark, scratch):
     SW.start_incremental_ingest(*common, store_path, rejects, ck).awaitTermination()
     # A third start finds nothing new and changes nothing.
     SW.start_incremental_ingest(*common, store_path, rejects, ck).awaitTermination()
+    SW.ensure_store(spark, f"{root}/hourly_weather.parquet", store_path)
     expected = spark_rows(store_jobs.merge_observations_upsert(spark, root))
     assert_same_rows(spark_rows(ingest.read_store(spark, store_path)), expected)
     assert_same_rows(spark_rows(SW.read_rejects(spark, rejects)),
@@ -56,6 +57,20 @@ def test_incremental_ingest_matches_batch_upsert(spark, scratch):
     assert run
 
 
+def test_incremental_ingest_without_new_payloads_keeps_deduplicated_start(spark, scratch):
+    root = f"{data_dir()}/{SF}"
+    landing, store_path, rejects, ck = (_fresh(scratch, n) for n in ["land", "store", "rej", "ck"])
+    os.makedirs(landing)
+    SW.start_incremental_ingest(
+        spark, SW.payload_stream(spark, landing, 1), ingest.read_table(spark, root, "run_requests"),
+        ingest.read_table(spark, root, "weather_codes"), f"{root}/hourly_weather.parquet",
+        store_path, rejects, ck).awaitTermination()
+    SW.ensure_store(spark, f"{root}/hourly_weather.parquet", store_path)
+    from tidemark.plans import reports
+    assert_same_rows(spark_rows(ingest.read_store(spark, store_path)),
+                     spark_rows(reports.dedupe_observations(spark, root)))
+
+
 def test_run_status_stream_matches_summary(spark, scratch):
     root = f"{data_dir()}/{SF}"
     landing, status, ck = (_fresh(scratch, n) for n in ["land", "status", "ck"])
