@@ -18,7 +18,7 @@ DEC = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 HOUR = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$")
 
 
-def judge(body, error):
+def screen(body, error):
     if error is not None or body is None:
         return "fetch_failed"
     try:

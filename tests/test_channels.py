@@ -32,7 +32,7 @@ def test_parse_and_rejects(spark, sf):
     lines, _ = _inputs(root)
     rejects = []
     for p, n, l, u in lines:
-        j = B.judge_line(p, n, l)
+        j = B.check_line(p, n, l)
         if j is not None and j[0] is not None:
             rejects.append((p, u, n, l, j[0]))
     assert_same_rows(spark_rows(J.export_rejects(spark, root)), rejects)

@@ -52,8 +52,8 @@ def observations(spark, bodies, city="London", run_date="2026-05-30"):
     runs = spark.createDataFrame([(1, run_date, city, None, None, False, dt.datetime(2026, 5, 30))],
                                  schemas.RUN_REQUESTS)
     codes = spark.createDataFrame(CODES, schemas.WEATHER_CODES)
-    judged = P.judge_payloads(payloads)
-    return P.observation_columns(observation_rows(judged, runs, codes)), judged
+    screened = P.screen_payloads(payloads)
+    return P.observation_columns(observation_rows(screened, runs, codes)), screened
 
 
 def test_clean_payload_24_hours(spark):
@@ -100,8 +100,8 @@ def test_dirty_payload_nulls_only_bad_cells(spark):
     ],
 )
 def test_reject_reasons(spark, body, reason):
-    _, judged = observations(spark, [body])
-    assert judged.select("reason").first()[0] == reason
+    _, screened = observations(spark, [body])
+    assert screened.select("reason").first()[0] == reason
 
 
 def test_cell_rules(spark):

@@ -31,8 +31,8 @@ def _tables(root):
 def test_payload_rejects(spark, sf):
     root = f"{data_dir()}/{sf}"
     payloads, *_ = _tables(root)
-    expected = [(p[0], p[1], p[2], brute.judge(p[4], p[5]), p[5]) for p in payloads
-                if brute.judge(p[4], p[5])]
+    expected = [(p[0], p[1], p[2], brute.screen(p[4], p[5]), p[5]) for p in payloads
+                if brute.screen(p[4], p[5])]
     assert_same_rows(spark_rows(J.payload_rejects(spark, root)), expected)
 
 
@@ -42,7 +42,7 @@ def test_load_batch_and_counts(spark, sf):
     payloads, runs, labels, _ = _tables(root)
     batch, counts, quality = [], [], []
     for rid, run_id, city, _, body, error in payloads:
-        if brute.judge(body, error):
+        if brute.screen(body, error):
             continue
         run_date, dry = runs[run_id][1], runs[run_id][5]
         obs = brute.observations(body, city, run_date, labels)
@@ -73,8 +73,8 @@ def test_run_summary(spark, sf):
         entries = cities.split(",")
         unknown = sum(1 for e in entries if e.strip(" \t\r\n") not in locations)
         mine = [p for p in payloads if p[1] == run_id]
-        failed = sorted(p[2] for p in mine if brute.judge(p[4], p[5]))
-        ok = [p for p in mine if not brute.judge(p[4], p[5])]
+        failed = sorted(p[2] for p in mine if brute.screen(p[4], p[5]))
+        ok = [p for p in mine if not brute.screen(p[4], p[5])]
         rows = sum(len(brute.observations(p[4], p[2], run_date, labels)) for p in ok)
         status = "failed" if not ok else ("partial" if failed else "ok")
         expected.append((run_id, run_date, dry, len(entries), unknown, len(ok), len(failed),
@@ -92,7 +92,7 @@ def test_dry_run_preview(spark, sf):
             continue
         rows = []
         for p in sorted(payloads, key=lambda p: p[0]):
-            if p[1] == run_id and not brute.judge(p[4], p[5]):
+            if p[1] == run_id and not brute.screen(p[4], p[5]):
                 rows.extend(r for _, r in brute.observations(p[4], p[2], run[1], labels))
         expected.extend((run_id, k + 1, *r) for k, r in enumerate(rows[:10]))
     assert_same_rows(spark_rows(J.dry_run_preview(spark, root)), expected)

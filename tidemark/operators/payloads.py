@@ -1,4 +1,4 @@
-"""Landed weather payloads: judge each one, then flatten the accepted ones.
+"""Landed weather payloads: screen each one, then flatten the accepted ones.
 
 A payload is one row; its JSON body is parsed once with an explicit schema.
 Two levels of failure are kept apart:
@@ -97,7 +97,7 @@ def _reason_when_parsed() -> Column:
     )
 
 
-def judge_payloads(payloads: DataFrame) -> DataFrame:
+def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each body once and add ``reason`` (null when the payload is accepted).
 
     The parsed body stays in the hidden ``_parsed`` column for
@@ -122,15 +122,15 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
     return parsed_once.withColumn("reason", reason)
 
 
-def payload_rejects(judged: DataFrame) -> DataFrame:
+def payload_rejects(screened: DataFrame) -> DataFrame:
     """Payloads set aside whole, with the first reason that applies."""
-    return judged.where(F.col("reason").isNotNull()).select(
+    return screened.where(F.col("reason").isNotNull()).select(
         "request_id", "run_id", "city", "reason", "error"
     )
 
 
-def accepted_payloads(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull())
+def accepted_payloads(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("reason").isNull())
 
 
 def explode_hours(accepted: DataFrame, keep: list[str]) -> DataFrame:

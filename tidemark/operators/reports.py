@@ -17,7 +17,7 @@ from tidemark.functions import exact_mean, exact_sum, rounded_share_pct
 
 # Report date used when none is given.
 DEFAULT_AS_OF = "2025-12-31"
-# Q1's window: dates on or after as_of minus this many days (eight days in all).
+# The recent window: dates on or after as_of minus this many days (eight days in all).
 RECENT_DAYS = 7
 # Number of city-days the wettest-days report keeps.
 WETTEST_TOP = 10
@@ -174,8 +174,8 @@ def unknown_weather_codes(obs: DataFrame, weather_codes: DataFrame) -> DataFrame
 def weather_freshness(obs: DataFrame, locations: DataFrame, as_of: str = DEFAULT_AS_OF, stale_hours: int = 24) -> DataFrame:
     """Per known location: latest stored hour, hours behind ``as_of`` 23:00 UTC, staleness."""
     latest = obs.groupBy("city").agg(F.max("timestamp").alias("last_ts"))
-    reference = F.to_timestamp(F.lit(f"{as_of} 23:00:00"))
-    behind = (F.unix_seconds(reference) - F.unix_seconds(F.col("last_ts"))) / 3600
+    last_hour = F.to_timestamp(F.lit(f"{as_of} 23:00:00"))
+    behind = (F.unix_seconds(last_hour) - F.unix_seconds(F.col("last_ts"))) / 3600
     return (
         locations.select("city")
         .join(latest, "city", "left")

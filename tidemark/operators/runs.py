@@ -136,14 +136,14 @@ def _kept_hours(time_array: Column) -> Column:
     return F.size(F.filter(time_array, lambda t: parse_hour_text(t).isNotNull()))
 
 
-def city_row_counts(judged: DataFrame) -> DataFrame:
+def city_row_counts(screened: DataFrame) -> DataFrame:
     """Per accepted payload: hours received and hours whose time parses.
 
     Counted inside each payload row with array functions, so there is no
     explode and no shuffle.
     """
     time_array = _hourly("time")
-    return accepted_payloads(judged).select(
+    return accepted_payloads(screened).select(
         "request_id",
         "run_id",
         "city",
@@ -152,7 +152,7 @@ def city_row_counts(judged: DataFrame) -> DataFrame:
     ).withColumn("dropped_times", F.col("rows_received") - F.col("rows_kept"))
 
 
-def observation_quality(judged: DataFrame) -> DataFrame:
+def observation_quality(screened: DataFrame) -> DataFrame:
     """Per accepted payload, over kept hours: null measure cells, null codes, junk cells.
 
     The arrays are zipped and filtered inside each row; no explode, no shuffle.
@@ -160,7 +160,7 @@ def observation_quality(judged: DataFrame) -> DataFrame:
     from tidemark.functions import coerce_number
 
     names = schemas.HOURLY_ARRAYS
-    wide = accepted_payloads(judged).select(
+    wide = accepted_payloads(screened).select(
         "request_id", "city", *[_hourly(a).alias(a) for a in names]
     )
     kept = F.filter(
@@ -204,11 +204,11 @@ def observation_quality(judged: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(runs: DataFrame, locations: DataFrame, judged: DataFrame) -> DataFrame:
+def run_summary(runs: DataFrame, locations: DataFrame, screened: DataFrame) -> DataFrame:
     """One status line per run.
 
     Entry counts come from the exploded city list, payload counts from one
-    aggregation over the judged payloads (partial aggregation keeps a run
+    aggregation over the screened payloads (partial aggregation keeps a run
     with many payloads cheap); both are joined back to the run table.
     """
     known = locations.select(F.col("city").alias("entry")).withColumn("_known", F.lit(True))
@@ -220,7 +220,7 @@ def run_summary(runs: DataFrame, locations: DataFrame, judged: DataFrame) -> Dat
     )
     ok = F.col("reason").isNull()
     kept = F.when(ok, _kept_hours(_hourly("time"))).otherwise(0)
-    payload_stats = judged.groupBy("run_id").agg(
+    payload_stats = screened.groupBy("run_id").agg(
         F.count_if(ok).alias("payloads_ok"),
         F.count_if(~ok).alias("payloads_failed"),
         F.sum(kept).cast("bigint").alias("rows_kept"),

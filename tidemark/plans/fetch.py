@@ -6,7 +6,7 @@ executors through a transport, and the responses are written to a landing
 table before anything reads them, so no retry or second action calls the
 service again.  Entries whose coordinates are missing or out of range are
 landed as errors without a call.  The landed payloads then go through the
-same judging and loading as any other landed payloads.
+same screening and loading as any other landed payloads.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def fetch_and_ingest_weather(
     quarantine_path: str,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Fetch, land, judge and load; returns the landed payloads of this run."""
+    """Fetch, land, screen and load; returns the landed payloads of this run."""
     landed = fetch_and_land(spark, root, transport, landing_path, partitions)
     ingest_weather_run(spark, root, store_path, quarantine_path, landed)
     return landed

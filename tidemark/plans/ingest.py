@@ -1,7 +1,7 @@
-"""Weather ingestion jobs: landed payloads -> judged payloads -> observations.
+"""Weather ingestion jobs: landed payloads -> screened payloads -> observations.
 
 The flow of one scheduled load, as Spark jobs over tables of runs and
-payloads: resolve the typed city lists, judge each landed payload (setting
+payloads: resolve the typed city lists, screen each landed payload (setting
 bad ones aside with a reason), flatten accepted payloads into typed hourly
 rows, and append the rows of non-dry runs to the observation store.
 """
@@ -27,17 +27,17 @@ class NoAcceptedPayloads(RuntimeError):
     """Every payload of the runs being loaded was set aside; nothing is written."""
 
 
-def judged_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return P.judge_payloads(read_table(spark, root, "payloads"))
+def screened_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return P.screen_payloads(read_table(spark, root, "payloads"))
 
 
-def observation_rows(judged: DataFrame, runs: DataFrame, weather_codes: DataFrame) -> DataFrame:
+def observation_rows(screened: DataFrame, runs: DataFrame, weather_codes: DataFrame) -> DataFrame:
     """Observation rows of accepted payloads, with their run's date and flags.
 
     Carries ``run_id``, ``dry_run``, ``request_id``, ``fetched_at`` and
     ``pos`` next to the 17 stored columns, for ordering and merging.
     """
-    accepted = P.accepted_payloads(judged).join(
+    accepted = P.accepted_payloads(screened).join(
         runs.select("run_id", "run_date", "dry_run"), "run_id", "inner"
     )
     keep = ["run_id", "run_date", "dry_run", "request_id", "fetched_at", "city"]
@@ -49,20 +49,20 @@ def observation_rows(judged: DataFrame, runs: DataFrame, weather_codes: DataFram
 CARRY = ["run_id", "dry_run", "request_id", "fetched_at", "pos"]
 
 
-def load_batch(spark: SparkSession, root: str, judged: DataFrame | None = None) -> DataFrame:
+def load_batch(spark: SparkSession, root: str, screened: DataFrame | None = None) -> DataFrame:
     """Observation rows that a load of every non-dry run would append."""
-    judged = judged if judged is not None else judged_payloads(spark, root)
+    screened = screened if screened is not None else screened_payloads(spark, root)
     rows = observation_rows(
-        judged, read_table(spark, root, "run_requests"), read_table(spark, root, "weather_codes")
+        screened, read_table(spark, root, "run_requests"), read_table(spark, root, "weather_codes")
     )
     return P.observation_columns(rows.where(~F.col("dry_run")), CARRY)
 
 
 def load_batch_with_elevation(spark: SparkSession, root: str) -> DataFrame:
     """The load batch plus ``elevation_m``, the body's elevation (null when absent)."""
-    judged = judged_payloads(spark, root)
+    screened = screened_payloads(spark, root)
     rows = observation_rows(
-        judged, read_table(spark, root, "run_requests"), read_table(spark, root, "weather_codes")
+        screened, read_table(spark, root, "run_requests"), read_table(spark, root, "weather_codes")
     )
     from tidemark.functions import coerce_number
 
@@ -83,26 +83,26 @@ def ingest_weather_run(
     with their reason and never stop the load.  Accepted rows of non-dry
     runs are appended in sink order.  When the non-dry runs have payloads
     but none was accepted, nothing is written and ``NoAcceptedPayloads`` is
-    raised.  The judged payloads are persisted once because they feed the
+    raised.  The screened payloads are persisted once because they feed the
     quarantine, the guard and the load.  ``payloads`` defaults to the
     folder's landed ``payloads`` table.
     """
     config.use_utc(spark)
     landed = payloads if payloads is not None else read_table(spark, root, "payloads")
-    judged = P.judge_payloads(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    screened = P.screen_payloads(landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         runs = read_table(spark, root, "run_requests")
-        live = judged.join(runs.where(~F.col("dry_run")).select("run_id"), "run_id", "left_semi")
+        live = screened.join(runs.where(~F.col("dry_run")).select("run_id"), "run_id", "left_semi")
         counts = live.agg(
             F.count("*").alias("n"), F.count_if(F.col("reason").isNull()).alias("ok")
         ).first()
         if counts["n"] > 0 and counts["ok"] == 0:
             raise NoAcceptedPayloads("no payload of the runs being loaded was accepted")
-        store.append(spark, P.payload_rejects(judged), quarantine_path)
-        batch = store.require_columns(store.conform(load_batch(spark, root, judged)))
+        store.append(spark, P.payload_rejects(screened), quarantine_path)
+        batch = store.require_columns(store.conform(load_batch(spark, root, screened)))
         store.append(spark, batch, store_path)
     finally:
-        judged.unpersist()
+        screened.unpersist()
 
 
 # ----------------------------------------------------------------------------
@@ -112,7 +112,7 @@ def ingest_weather_run(
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every landed payload set aside whole, with the first reason that applies."""
     config.use_utc(spark)
-    return P.payload_rejects(judged_payloads(spark, root))
+    return P.payload_rejects(screened_payloads(spark, root))
 
 
 def ingest_weather_run_job(spark: SparkSession, root: str) -> DataFrame:
@@ -126,13 +126,13 @@ def ingest_weather_run_job(spark: SparkSession, root: str) -> DataFrame:
 def city_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted payload: hours received, kept, and dropped for a bad time."""
     config.use_utc(spark)
-    return R.city_row_counts(judged_payloads(spark, root))
+    return R.city_row_counts(screened_payloads(spark, root))
 
 
 def observation_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted payload: null and junk cells over its kept hours."""
     config.use_utc(spark)
-    return R.observation_quality(judged_payloads(spark, root))
+    return R.observation_quality(screened_payloads(spark, root))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +141,7 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.run_summary(
         read_table(spark, root, "run_requests"),
         read_table(spark, root, "locations"),
-        judged_payloads(spark, root),
+        screened_payloads(spark, root),
     )
 
 
@@ -154,7 +154,7 @@ def dry_run_preview(spark: SparkSession, root: str, rows: int = PREVIEW_ROWS) ->
     """
     config.use_utc(spark)
     obs = observation_rows(
-        judged_payloads(spark, root),
+        screened_payloads(spark, root),
         read_table(spark, root, "run_requests"),
         read_table(spark, root, "weather_codes"),
     ).where(F.col("dry_run"))
