@@ -144,3 +144,24 @@ def test_late_payloads_and_locations(spark, sf):
         if problems:
             bad.append((city, lat, lon, problems))
     assert_same_rows(spark_rows(J.validate_locations(spark, root)), bad)
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_flatten_and_transform_views(spark, sf):
+    root = f"{data_dir()}/{sf}"
+    payloads, runs, labels, _ = _tables(root)
+    cells, rows = [], []
+    for rid, run_id, city, _, body, error in payloads:
+        if brute.screen(body, error):
+            continue
+        h = json.loads(body)["hourly"]
+        for i in range(len(h["time"])):
+            cells.append((rid, run_id, city, i, *[
+                None if h[a][i] is None else (h[a][i] if isinstance(h[a][i], str) else json.dumps(h[a][i]))
+                for a in brute.ARRAYS]))
+        for pos, row in brute.observations(body, city, runs[run_id][1], labels):
+            rows.append((*row, rid, pos, run_id, runs[run_id][5]))
+    got_cells = [tuple(r) for r in J.flatten_hourly(spark, root).collect()]
+    assert len(got_cells) == len(cells)
+    assert {c[:4] for c in got_cells} == {c[:4] for c in cells}
+    assert_same_rows(spark_rows(J.transform_observations(spark, root)), rows)

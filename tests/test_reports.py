@@ -24,6 +24,7 @@ CASES = [
     ("load_audit", J.LOAD_AUDIT_SQL),
     ("stored_table_audit", J.STORED_TABLE_AUDIT_SQL),
     ("revised_observations", J.REVISED_OBSERVATIONS_SQL),
+    ("monthly_city_climate", J.MONTHLY_CITY_CLIMATE_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark import config
+from tidemark import config, schemas
 from tidemark.operators import payloads as P
 from tidemark.operators import runs as R
 from tidemark.sources import store
@@ -166,6 +166,39 @@ def dry_run_preview(spark: SparkSession, root: str, rows: int = PREVIEW_ROWS) ->
     )
 
 
+def flatten_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """One row per array position of every accepted payload, cells as landed text.
+
+    A view of what each feed sent before any cleaning: useful to trace a
+    null or dropped hour back to its raw cell.
+    """
+    config.use_utc(spark)
+    keep = ["request_id", "run_id", "city"]
+    cells = P.explode_hours(P.accepted_payloads(screened_payloads(spark, root)), keep)
+    return cells.select(
+        *keep,
+        F.col("pos").cast("int").alias("pos"),
+        *[F.col(f"_{a}").alias(a) for a in schemas.HOURLY_ARRAYS],
+    )
+
+
+def transform_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Typed observation rows of every accepted payload, dry runs included.
+
+    The 17 stored columns plus the payload's request id, array position, run
+    and dry-run flag, so a row can be traced to the response it came from.
+    """
+    config.use_utc(spark)
+    rows = observation_rows(
+        screened_payloads(spark, root),
+        read_table(spark, root, "run_requests"),
+        read_table(spark, root, "weather_codes"),
+    )
+    return P.observation_columns(rows, ["request_id", "pos", "run_id", "dry_run"]).withColumn(
+        "pos", F.col("pos").cast("int")
+    )
+
+
 def request_plan(spark: SparkSession, root: str) -> DataFrame:
     """One fetch request per typed entry that names a known location."""
     config.use_utc(spark)

@@ -105,6 +105,11 @@ def revised_observations(spark: SparkSession, root: str) -> DataFrame:
     return H.revised_observations(_store(spark, root))
 
 
+def monthly_city_climate(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and month: temperatures, rain and rainy share, after deduplication."""
+    return H.monthly_city_climate(_store(spark, root))
+
+
 # ----------------------------------------------------------------------------
 # The same reports in DuckDB SQL.  Rounding half away from zero "as if exact"
 # is written with integer arithmetic on values scaled to hundredths.
@@ -248,3 +253,16 @@ SELECT city, timestamp, count(*)::BIGINT AS n_rows,
 FROM hourly_weather GROUP BY city, timestamp
 HAVING count(DISTINCT temperature_c) + max(CASE WHEN temperature_c IS NULL THEN 1 ELSE 0 END) > 1
 """
+
+MONTHLY_CITY_CLIMATE_SQL = f"""
+WITH d AS ({DEDUPE_OBSERVATIONS_SQL})
+SELECT city, substr(date, 1, 7) AS month,
+       {_EXACT_MEAN_1.format(x='temperature_c')} AS avg_temp_c,
+       round(min(temperature_c), 1) AS min_temp_c,
+       round(max(temperature_c), 1) AS max_temp_c,
+       {_SUM_1.format(x='precipitation_mm')} AS total_rain_mm,
+       count_if(is_raining)::BIGINT AS rainy_hours,
+       count(*)::BIGINT AS hours,
+       ((2000 * count_if(is_raining) + count(*)) // (2 * count(*))) / 10.0 AS rainy_share_pct
+FROM d GROUP BY city, substr(date, 1, 7)
+"""
