@@ -7,6 +7,7 @@ import os
 import uuid
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 
 from conftest import data_dir
@@ -35,8 +36,9 @@ def _fresh(scratch, name):
     return os.path.join(scratch, f"{name}-{uuid.uuid4().hex[:8]}")
 
 
-def test_incremental_ingest_matches_batch_upsert(spark, scratch):
-    root = f"{data_dir()}/{SF}"
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_incremental_ingest_matches_batch_upsert(spark, scratch, sf):
+    root = f"{data_dir()}/{sf}"
     landing, store_path, rejects, ck = (_fresh(scratch, n) for n in ["land", "store", "rej", "ck"])
     parts = 6
     _land(f"{root}/payloads.parquet", "fetched_at", landing, parts, 0, 3)
@@ -71,8 +73,9 @@ def test_incremental_ingest_without_new_payloads_keeps_deduplicated_start(spark,
                      spark_rows(reports.dedupe_observations(spark, root)))
 
 
-def test_run_status_stream_matches_summary(spark, scratch):
-    root = f"{data_dir()}/{SF}"
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_run_status_stream_matches_summary(spark, scratch, sf):
+    root = f"{data_dir()}/{sf}"
     landing, status, ck = (_fresh(scratch, n) for n in ["land", "status", "ck"])
     _land(f"{root}/payloads.parquet", "fetched_at", landing, 5, 0, 2)
     SW.start_run_status(spark, SW.payload_stream(spark, landing, 1), status, ck).awaitTermination()
@@ -83,8 +86,9 @@ def test_run_status_stream_matches_summary(spark, scratch):
     assert_same_rows(spark_rows(SW.read_run_status(spark, status)), expected)
 
 
-def test_export_intake_and_weekly_totals(spark, scratch):
-    root = f"{data_dir()}/{SF}"
+@pytest.mark.parametrize("sf", [SF, "odd"])
+def test_export_intake_and_weekly_totals(spark, scratch, sf):
+    root = f"{data_dir()}/{sf}"
     landing, out, ck = (_fresh(scratch, n) for n in ["land", "out", "ck"])
     _land(f"{root}/export_lines.parquet", "uploaded_at", landing, 8, 0, 5)
     SE.start_export_intake(spark, SE.line_stream(spark, landing, 2), out, ck).awaitTermination()
