@@ -17,6 +17,30 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
+# Session settings for large runs.  Adaptive execution coalesces small
+# shuffle partitions, splits skewed join partitions (a much-requested city)
+# and turns a join into a broadcast only after measuring the smaller side.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",
+}
+
+
+def recommended_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``RECOMMENDED_SETTINGS`` to a session builder (a cluster may override them)."""
+    for key, value in RECOMMENDED_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Derive dates and hours in UTC, as the stored table and reports require."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
