@@ -186,9 +186,12 @@ def write_cards(spark: SparkSession, cards: DataFrame, path: str) -> None:
     present in ``cards``, so earlier report dates stay as history and
     re-running one date replaces just that date.
     """
+    # Cards are a few rows per (as_of, brand); spreading the groups over all
+    # cores keeps many small folders from being written by a single task.
+    cores = spark.sparkContext.defaultParallelism
     (
         cards.select(*C.SNAPSHOT_COLUMNS)
-        .repartition("as_of", "brand")
+        .repartition(cores, "as_of", "brand")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("as_of", "brand")

@@ -91,12 +91,14 @@ def append(spark: SparkSession, batch: DataFrame, path: str, partition_by: list[
 def write_partitioned_by_date(df: DataFrame, path: str) -> None:
     """Write an observation table partitioned by ``date`` (checked, sink order).
 
-    Rows are clustered by date before the write so each task writes few
-    files per day; a filter on ``date`` then reads only matching folders.
+    Rows are rebalanced by date before the write: adaptive execution keeps
+    each day in few files, merges small days and splits a large day over
+    several tasks instead of writing it from one.  A filter on ``date`` then
+    reads only matching folders.
     """
     checked = require_columns(conform(df))
     (
-        checked.repartition("date")
+        checked.hint("rebalance", "date")
         .sortWithinPartitions("date", "city", "timestamp")
         .write.mode("overwrite")
         .partitionBy("date")
@@ -138,7 +140,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, by: list[s
     """
     staged, folder = stage(spark, df, "partitions")
     (
-        staged.repartition(*by)
+        staged.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
