@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions import parse_hour_text, trim_space
-from tidemark.operators.payloads import _PARSED, _hourly, accepted_payloads
+from tidemark.functions import coerce_number, parse_hour_text, trim_space
+from tidemark.operators.payloads import _hourly, accepted_payloads
 
 # Default request window: the run date and the six days before it.
 DEFAULT_WINDOW_DAYS = 7
@@ -157,8 +157,6 @@ def observation_quality(screened: DataFrame) -> DataFrame:
 
     The arrays are zipped and filtered inside each row; no explode, no shuffle.
     """
-    from tidemark.functions import coerce_number
-
     names = schemas.HOURLY_ARRAYS
     wide = accepted_payloads(screened).select(
         "request_id", "city", *[_hourly(a).alias(a) for a in names]
@@ -172,6 +170,7 @@ def observation_quality(screened: DataFrame) -> DataFrame:
         return F.size(F.filter(F.col("_kept"), pred)).cast("bigint")
 
     out = wide.select("request_id", "city", kept.alias("_kept"))
+
     def null_of(src: str):
         return lambda c: coerce_number(c[src]).isNull()
 
@@ -256,18 +255,3 @@ def run_status(ok: str = "payloads_ok", failed: str = "payloads_failed") -> Colu
         .when(F.col(failed) > 0, F.lit("partial"))
         .otherwise(F.lit("ok"))
     )
-
-
-__all__ = [
-    "backfill_plan",
-    "city_entries",
-    "city_row_counts",
-    "late_payloads",
-    "observation_quality",
-    "request_plan",
-    "run_status",
-    "run_summary",
-    "unknown_cities",
-    "validate_locations",
-    "_PARSED",
-]

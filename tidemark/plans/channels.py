@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import config as cfgmod
-from tidemark import schemas
 from tidemark.operators import channels as C
 from tidemark.operators import exports as E
 from tidemark.sources.tables import read_table
@@ -237,7 +236,3 @@ def snapshot_backfill(
     path = path or cfgmod.output_path(spark, "channel_cards")
     write_cards(spark, build_cards(spark, root, start, end, visible_only=True), path)
     return read_cards(spark, path)
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("T", "F")]
-_ = schemas
