@@ -201,3 +201,25 @@ def test_cards_keep_history_and_rerun_replaces_one_date(spark, scratch):
     again = spark_rows(J.read_cards(spark, path))
     assert {r[0] for r in again} == {dt.date(2025, 12, 22), dt.date(2025, 12, 29)}
     assert_same_rows(again, first)
+
+
+
+@pytest.mark.parametrize("sf", SFS)
+def test_channel_anomalies(spark, sf):
+    root = f"{data_dir()}/{sf}"
+    lines, config = _inputs(root)
+    daily = B.latest(B.valid_lines(lines))
+    expected = []
+    for b, c, m, *_ in config:
+        days = {d: B.metric(r, m) for (b2, c2, d), r in daily.items() if (b2, c2) == (b, c)}
+        for d, v in days.items():
+            prior = [x for e, x in days.items() if 1 <= (d - e).days <= 28 and x is not None]
+            if v is None or len(prior) < 7:
+                continue
+            sd = statistics.stdev(prior)
+            if sd <= 0:
+                continue
+            z = (v - statistics.fmean(prior)) / sd
+            if abs(z) > 3:
+                expected.append((b, c, d, m, v, statistics.fmean(prior), sd, z, "high" if z > 0 else "low"))
+    assert_same_rows(spark_rows(J.channel_anomalies(spark, root)), expected, digits=5)

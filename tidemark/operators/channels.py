@@ -385,6 +385,54 @@ def brand_directory(brands: DataFrame, config: DataFrame, daily: DataFrame) -> D
     )
 
 
+ANOMALY_WINDOW_DAYS = 28
+ANOMALY_MIN_DAYS = 7
+ANOMALY_Z = 3.0
+
+
+def channel_anomalies(
+    daily: DataFrame,
+    config: DataFrame,
+    window_days: int = ANOMALY_WINDOW_DAYS,
+    min_days: int = ANOMALY_MIN_DAYS,
+    threshold: float = ANOMALY_Z,
+) -> DataFrame:
+    """Days whose primary metric falls outside the channel's own recent range.
+
+    For each configured brand-channel and day, the day's metric (a ratio of
+    the day's figures or a plain figure) is compared with the mean and
+    sample deviation of the previous ``window_days`` days (the day itself
+    excluded, at least ``min_days`` values).  Rows with ``|z| > threshold``
+    are returned; ``direction`` is high or low.  The window runs per
+    brand-channel over one row per day, so its size is bounded by the
+    calendar, not by the number of uploads.
+    """
+    cfg = config.select("brand", "channel", "metric")
+    values = daily.join(cfg, ["brand", "channel"], "inner").select(
+        "brand", "channel", "date", "metric", metric_value().alias("value"),
+        F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")).alias("_day"),
+    )
+    w = Window.partitionBy("brand", "channel").orderBy("_day").rangeBetween(-window_days, -1)
+    stats = values.select(
+        "*",
+        F.avg("value").over(w).alias("norm_mean"),
+        F.stddev_samp("value").over(w).alias("norm_sd"),
+        F.count("value").over(w).alias("_n"),
+    )
+    z = F.when(
+        (F.col("_n") >= min_days) & (F.col("norm_sd") > 0) & F.col("value").isNotNull(),
+        (F.col("value") - F.col("norm_mean")) / F.col("norm_sd"),
+    )
+    return (
+        stats.withColumn("z_score", z)
+        .where(F.abs(F.col("z_score")) > threshold)
+        .select(
+            "brand", "channel", "date", "metric", "value", "norm_mean", "norm_sd", "z_score",
+            F.when(F.col("z_score") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction"),
+        )
+    )
+
+
 # ----------------------------------------------------------------------------
 # Cards for a calendar of report dates.
 

@@ -150,6 +150,11 @@ def brand_comparison(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return C.brand_comparison(_Report(spark, root, as_of).status).drop("as_of")
 
 
+def channel_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose primary metric falls outside the channel's trailing 28-day range."""
+    return C.channel_anomalies(_daily(spark, root), _config(spark, root))
+
+
 def brand_directory(spark: SparkSession, root: str) -> DataFrame:
     """Brands with configured and exporting channels and their data span."""
     return C.brand_directory(read_table(spark, root, "brands"), _config(spark, root), _daily(spark, root))
