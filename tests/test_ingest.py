@@ -165,3 +165,33 @@ def test_flatten_and_transform_views(spark, sf):
     assert len(got_cells) == len(cells)
     assert {c[:4] for c in got_cells} == {c[:4] for c in cells}
     assert_same_rows(spark_rows(J.transform_observations(spark, root)), rows)
+
+
+def test_ingest_writes_the_batch_and_quarantine(spark):
+    root = f"{data_dir()}/sf0.01"
+    got = J.ingest_weather_run_job(spark, root)
+    batch = J.P.observation_columns(J.load_batch(spark, root))
+    assert_same_rows(spark_rows(got), spark_rows(batch))
+    assert got.where("is_raining IS NULL OR isnan(temperature_c) OR isnan(precipitation_mm)").count() == 0
+
+
+def test_load_with_no_accepted_payload_fails_and_writes_nothing(spark, scratch):
+    import os
+    import uuid
+
+    from tidemark import schemas
+
+    root = os.path.join(scratch, f"tables-{uuid.uuid4().hex[:8]}")
+    when = dt.datetime(2026, 5, 30, 6, 0)
+    spark.createDataFrame([(7, "2026-05-30", "London", None, None, False, when)],
+                          schemas.RUN_REQUESTS).write.parquet(f"{root}/run_requests.parquet")
+    spark.createDataFrame([(0, "Clear sky")], schemas.WEATHER_CODES).write.parquet(
+        f"{root}/weather_codes.parquet")
+    # Made up for the test: one timeout and one body without hourly data.
+    spark.createDataFrame(
+        [(1, 7, "London", when, None, "timeout"), (2, 7, "London", when, '{"latitude": 1}', None)],
+        schemas.PAYLOADS).write.parquet(f"{root}/payloads.parquet")
+    store_path, rejects = os.path.join(root, "store"), os.path.join(root, "rejects")
+    with pytest.raises(J.NoAcceptedPayloads):
+        J.ingest_weather_run(spark, root, store_path, rejects)
+    assert not os.path.exists(store_path) and not os.path.exists(rejects)
