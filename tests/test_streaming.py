@@ -20,10 +20,11 @@ from tidemark.streaming import weather as SW
 SF = "sf0.01"
 
 
-def _land(table_file, order_col, folder, parts, first, last):
+def _land(table_file, order_col, folder, parts, first, last, descending=False):
     """Write parts first..last-1 of the table, sorted by ``order_col``, as separate files."""
     table = pq.read_table(table_file)
-    table = table.take(pc.sort_indices(table, [(order_col, "ascending")]))
+    order = "descending" if descending else "ascending"
+    table = table.take(pc.sort_indices(table, [(order_col, order)]))
     size = -(-table.num_rows // parts)
     os.makedirs(folder, exist_ok=True)
     for i in range(first, last):
@@ -59,6 +60,18 @@ def test_incremental_ingest_matches_batch_upsert(spark, scratch, sf):
     assert run
 
 
+def test_incremental_ingest_is_independent_of_landing_order(spark, scratch):
+    root = f"{data_dir()}/{SF}"
+    landing, store_path, rejects, ck = (_fresh(scratch, n) for n in ["land", "store", "rej", "ck"])
+    _land(f"{root}/payloads.parquet", "fetched_at", landing, 4, 0, 4, descending=True)
+    SW.start_incremental_ingest(
+        spark, SW.payload_stream(spark, landing, 1), ingest.read_table(spark, root, "run_requests"),
+        ingest.read_table(spark, root, "weather_codes"), f"{root}/hourly_weather.parquet",
+        store_path, rejects, ck).awaitTermination()
+    expected = spark_rows(store_jobs.merge_observations_upsert(spark, root))
+    assert_same_rows(spark_rows(ingest.read_store(spark, store_path)), expected)
+
+
 def test_incremental_ingest_without_new_payloads_keeps_deduplicated_start(spark, scratch):
     root = f"{data_dir()}/{SF}"
     landing, store_path, rejects, ck = (_fresh(scratch, n) for n in ["land", "store", "rej", "ck"])

@@ -35,8 +35,8 @@ def require_columns(df: DataFrame, required: list[str] = schemas.OBSERVATION_REQ
     return df.select(*checked)
 
 
-def conform(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Select the stored columns in sink order with their stored types."""
+def conform(df: DataFrame, extra: list | None = None) -> DataFrame:
+    """Select the stored columns in sink order with their stored types (then ``extra``)."""
     cols = [F.col(n).cast(t).alias(n) for n, t in schemas.OBSERVATION_COLUMNS]
     return df.select(*cols, *(extra or []))
 
