@@ -85,6 +85,8 @@ def test_dirty_payload_nulls_only_bad_cells(spark):
     assert R.wettest_days(obs).count() == 0
 
 
+# Deliberately broken bodies, made up for the test: one per reject reason,
+# plus two that must pass (a null coordinate, codes written as text).
 @pytest.mark.parametrize(
     "body,reason",
     [
@@ -105,6 +107,7 @@ def test_reject_reasons(spark, body, reason):
 
 
 def test_cell_rules(spark):
+    # Junk cells made up for the test.
     df = spark.createDataFrame(
         [(v,) for v in [None, "bad", "NaN", "1d", "", "--", "12.5", "-3", "61.9", "56", "1e2"]], "s string")
     got = {r.s: (r.n, r.c) for r in df.select(
