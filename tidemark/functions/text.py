@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field after its separator: a double-quoted field (quotes doubled
-# inside), or an unquoted run up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field with the comma before it: a double-quoted field (quotes
+# doubled inside), or an unquoted run up to the next comma.  The line is
+# read with a comma put in front, so every match consumes a comma and none
+# is empty (an empty match would make the regex engine skip a character).
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def trim_space(c: Column) -> Column:
@@ -21,7 +23,7 @@ def csv_fields(line: Column) -> Column:
     Quoted fields lose their surrounding quotes and a doubled quote becomes
     one quote, so '"12,345"' is the single field '12,345'.
     """
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
