@@ -101,7 +101,7 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each body once and add ``reason`` (null when the payload is accepted).
 
     The parsed body stays in the hidden ``_parsed`` column for
-    ``flatten_payloads``; persist the result when it feeds several outputs.
+    ``explode_hours``; persist the result when it feeds several outputs.
     """
     parsed = F.from_json(
         F.col("body"),
@@ -136,9 +136,10 @@ def accepted_payloads(screened: DataFrame) -> DataFrame:
 def explode_hours(accepted: DataFrame, keep: list[str]) -> DataFrame:
     """One row per array position of each accepted payload.
 
-    Adds ``pos`` (0-based), ``time_text``, the seven raw cells as text, and
-    the body's coordinates and elevation as text; ``keep`` columns of the
-    payload row are carried along.
+    Adds ``pos`` (0-based), the seven raw cells as text (``_time``,
+    ``_temperature_2m``, ...), and the body's coordinates and elevation as
+    text (``_lat``, ``_lon``, ``_elev``); ``keep`` columns of the payload row
+    are carried along.
     """
     arrays = [_hourly(a).alias(a) for a in schemas.HOURLY_ARRAYS]
     coords = [
