@@ -15,9 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import config, schemas
+
+# Session setting naming the weather service's base address.
+SERVICE_URL_CONF = "spark.tidemark.weather.url"
 from tidemark.operators import runs as R
 from tidemark.plans.ingest import ingest_weather_run
-from tidemark.sources.fetch import Transport, fetch_payloads, with_request_ids
+from tidemark.sources.fetch import (
+    HttpTransport,
+    Transport,
+    UnconfiguredTransport,
+    fetch_payloads,
+    with_request_ids,
+)
 from tidemark.sources.tables import read_table
 
 
@@ -69,3 +78,22 @@ def fetch_and_ingest_weather(
     landed = fetch_and_land(spark, root, transport, landing_path, partitions)
     ingest_weather_run(spark, root, store_path, quarantine_path, landed)
     return landed
+
+
+def configured_transport(spark: SparkSession) -> Transport:
+    """HTTP transport to the service named by ``spark.tidemark.weather.url``.
+
+    Without the setting every request lands as an error row, so the job
+    never reaches out to an address nobody configured.
+    """
+    url = spark.conf.get(SERVICE_URL_CONF, None)
+    return HttpTransport(url) if url else UnconfiguredTransport()
+
+
+def fetch_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch every planned request and return the landed responses and errors.
+
+    Lands into a new folder under the warehouse; one row per request chunk.
+    """
+    landing = config.output_path(spark, "payloads")
+    return fetch_and_land(spark, root, configured_transport(spark), landing)

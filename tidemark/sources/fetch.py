@@ -75,6 +75,13 @@ class HttpTransport:
             return None, f"request failed: {exc}"
 
 
+class UnconfiguredTransport:
+    """Lands an error for every request when no service address is configured."""
+
+    def __call__(self, params: dict) -> tuple:
+        return None, "no weather service configured"
+
+
 def _fetch_batches(transport: Transport, threads: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def call(row: dict) -> dict:
         try:
