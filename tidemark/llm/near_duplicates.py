@@ -153,46 +153,38 @@ def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return staged(both.select("a", "b", _similarity("a_shingles", "b_shingles").alias("similarity")), "compared")
 
 
-def _linked(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """Components of the texts in ``members`` (``bucket``, ``row``, ``first``, ``size``) that similar pairs join.
-
-    First every text is compared with the first of each of its buckets, which
-    settles most of them.  Then the texts of a bucket that still lie in different
-    components are compared with a growing random part of the bucket, four times
-    as large each time, until it is one component or every such pair was compared.
+def _linked(members: DataFrame, shingles: DataFrame, threshold: float, rounds: int = 3) -> DataFrame:
+    """Components of the texts in ``members`` (``bucket``, ``row``, ``first``) that similar pairs join.
+
+    Every text is compared with the first of each of its buckets, so the pairs grow
+    with the texts and not with their square.  In a bucket whose texts still lie in
+    different components, another text becomes the one to compare with, for up to
+    ``rounds`` in all.  That covers every pair in buckets of up to ``rounds`` + 1 texts;
+    in larger ones a similar pair has further chances in the other bands it shares.
     """
     pairs = members.where("row <> first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct()
     tested = _compared(pairs, shingles)
-    reach = 1
-    while True:
+    for _ in range(rounds - 1):
         linked = staged(components(tested.where(F.col("similarity") >= threshold).select("a", "b")), "linked")
-        placed = members.join(linked, members["row"] == linked["node"], "left").select(
-            "bucket", "row", "size", F.coalesce("component", "row").alias("component")
+        placed = staged(
+            members.join(linked, members["row"] == linked["node"], "left")
+            .select("bucket", "row", "first", F.coalesce("component", "row").alias("component")),
+            "placed",
         )
-        apart = (
-            placed.where("size > 2").groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.first("size").alias("size"))
-            .where("low < high").select("bucket", "size")
+        # Texts outside the component of their bucket's first one, and one of them for all to meet.
+        centre = placed.where("row = first").select("bucket", F.col("component").alias("settled"))
+        outside = placed.join(centre, "bucket").where("component <> settled")
+        drawn = F.struct(F.xxhash64("bucket", "row").alias("draw"), "row", "component")
+        met = outside.groupBy("bucket").agg(F.min(drawn).alias("next"))
+        new = _compared(
+            placed.join(met, "bucket").where("component <> next.component")
+            .select(F.least("row", "next.row").alias("a"), F.greatest("row", "next.row").alias("b")).distinct()
+            .join(tested.select("a", "b"), ["a", "b"], "left_anti"),
+            shingles,
         )
-        unsettled = staged(placed.drop("size").join(apart, "bucket"), "unsettled")
-        largest = unsettled.agg(F.max("size")).first()[0]
-        new = None
-        while largest and reach < largest:
-            reach *= 4
-            drawn = F.pmod(F.xxhash64("bucket", "row"), F.lit(1 << 30)) * F.col("size") < F.lit(reach) * float(1 << 30)
-            others = unsettled.where(drawn).select("bucket", F.col("row").alias("other"), F.col("component").alias("far"))
-            pairs = (
-                unsettled.join(others, "bucket").where("component <> far")
-                .select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct()
-                .join(tested.select("a", "b"), ["a", "b"], "left_anti")
-            )
-            new = _compared(pairs, shingles)
-            if not new.isEmpty():
-                break
-            new = None
-        if new is None:
-            return linked
+        members = placed.select("bucket", "row", "first")
         tested = tested.unionByName(new)
+    return staged(components(tested.where(F.col("similarity") >= threshold).select("a", "b")), "linked")
 
 
 def duplicate_groups(
@@ -228,7 +220,7 @@ def duplicate_groups(
         sketches.select("row", "bands").join(distinct, "row", "left_semi").select("row", F.explode("bands").alias("bucket")),
         "bands",
     )
-    shared = buckets.groupBy("bucket").agg(F.min("row").alias("first"), F.count("*").alias("size")).where("size > 1")
+    shared = buckets.groupBy("bucket").agg(F.min("row").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
     members = staged(buckets.join(shared, "bucket"), "buckets")
     shingles = staged(
         sketches.select("row", "shingles").join(members.select("row").distinct(), "row", "left_semi"), "shingles"
