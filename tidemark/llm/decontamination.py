@@ -104,7 +104,11 @@ class PassageFinder:
         width = self.budget[item] + 1
         # Diagonals start below zero where a text begins inside a passage.
         band = (np.repeat(at, times) - self.place[hit] + (1 << 20)) // width
-        keys, count = np.unique(item << 40 | band, return_counts=True)
+        # A substring of the passage counts once in a band, however often the text repeats it.
+        once = np.sort(band * len(self.item) + hit)
+        once = once[np.diff(once, prepend=-1) > 0]
+        band, hit = np.divmod(once, len(self.item))
+        keys, count = np.unique(self.item[hit] << 40 | band, return_counts=True)
         paired = count.copy()
         next_to = keys[1:] == keys[:-1] + 1
         paired[:-1] += np.where(next_to, count[1:], 0)
