@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions import coerce_number, exact_mean, weather_code_value, wind_category
+from tidemark.functions import coerce_number, exact_mean, exact_sum, weather_code_value, wind_category
 from tidemark.operators import payloads as P
 from tidemark.operators import reports as R
 from tidemark.plans.ingest import observation_rows
@@ -17,33 +17,25 @@ from tidemark.plans.ingest import observation_rows
 CODES = [(0, "Clear sky"), (61, "Slight rain"), (3, "Overcast")]
 
 
-def clean_payload(hours: int, lat=51.5074, lon=-0.1278) -> str:
-    """A clean feed made up for the test: hour i is day i mod 28 + 1 and hour i mod 24 of May 2026."""
-    h = {
-        "time": [f"2026-05-{i % 28 + 1:02d}T{i % 24:02d}:00" for i in range(hours)],
-        "temperature_2m": [round(20 + 0.1 * i, 1) for i in range(hours)],
-        "apparent_temperature": [round(18 + 0.1 * i, 1) for i in range(hours)],
-        "relative_humidity_2m": [60 + i % 20 for i in range(hours)],
-        "precipitation": [1.5 if i % 5 == 0 else 0 for i in range(hours)],
-        "windspeed_10m": [10 + i % 15 for i in range(hours)],
-        "weathercode": [61 if i % 3 == 0 else 0 for i in range(hours)],
-    }
-    return json.dumps({"latitude": lat, "longitude": lon, "hourly": h})
-
-
-def dirty_payload() -> str:
-    """Made-up dirty feed: null and junk temperatures among good ones."""
-    temps = [None, "bad", 20, 21, None, 22, 23, 24, 25, 26]
-    h = {
-        "time": [f"2026-05-01T{i:02d}:00" for i in range(10)],
-        "temperature_2m": temps,
-        "apparent_temperature": [18] * 10,
-        "relative_humidity_2m": [60] * 10,
-        "precipitation": [0] * 10,
-        "windspeed_10m": [10] * 10,
-        "weathercode": [0] * 10,
-    }
-    return json.dumps({"latitude": 51.5, "longitude": -0.1, "hourly": h})
+API_NAMES = ["time", "temperature_2m", "apparent_temperature", "relative_humidity_2m", "precipitation",
+             "windspeed_10m", "weathercode"]
+
+# Six winter hours made up for the tests, in the order of API_NAMES.
+HOURS = [
+    ("2031-02-03T22:00", -1.2, -4.0, 81, 0.0, 4.4, 3),
+    ("2031-02-03T23:00", -1.9, -5.1, 84, 0.3, 12.5, 61),
+    ("2031-02-04T00:00", -2.4, -2.4, 90, 0.7, 40.0, 61),
+    ("2031-02-04T01:00", 0.0, 1.5, 77, 0.0, 62.0, 0),
+    ("2031-02-04T05:00", 3.3, 3.0, 65, 2.25, 19.0, 99),
+    ("2031-02-05T00:00", 7.8, 7.7, 50, 0.0, 0.0, 0),
+]
+
+
+def body(drop=(), latitude=47.25, **arrays) -> str:
+    """The made-up hours as a response, with some arrays replaced and some keys left out."""
+    hourly = {**dict(zip(API_NAMES, map(list, zip(*HOURS)))), **arrays}
+    whole = {"latitude": latitude, "longitude": 8.5, "hourly": {k: v for k, v in hourly.items() if k not in drop}}
+    return json.dumps({k: v for k, v in whole.items() if k not in drop})
 
 
 def observations(spark, bodies, city="London", run_date="2026-05-30"):
@@ -56,53 +48,67 @@ def observations(spark, bodies, city="London", run_date="2026-05-30"):
     return P.observation_columns(observation_rows(screened, runs, codes)), screened
 
 
-def test_clean_payload_24_hours(spark):
-    obs, _ = observations(spark, [clean_payload(24)])
-    rows = obs.collect()
-    assert len(rows) == 24 and len({r.date for r in rows}) == 24
+def test_every_value_of_a_clean_feed(spark):
+    obs, _ = observations(spark, [body()])
     assert obs.columns == schemas.OBSERVATION_NAMES
-    assert all(r.thermal_discomfort_delta == -2.0 for r in rows)
-    assert all(r.city == "London" and 0 <= r.hour_of_day <= 23 for r in rows)
-    assert all(r.is_raining == (r.precipitation_mm > 0) for r in rows)
+    rows = sorted(obs.collect(), key=lambda r: r.timestamp)
+    got = [(r.timestamp.strftime("%Y-%m-%dT%H:%M"), r.temperature_c, r.feels_like_c, r.humidity_pct, r.precipitation_mm,
+            r.windspeed_kmh, r.weather_code) for r in rows]
+    assert got == HOURS
+    assert [r.thermal_discomfort_delta for r in rows] == [-2.8, -3.2, 0.0, 1.5, -0.3, -0.1]
+    assert [(r.date[-2:], r.hour_of_day, r.is_raining) for r in rows] == [
+        ("03", 22, False), ("03", 23, True), ("04", 0, True), ("04", 1, False), ("04", 5, True), ("05", 0, False)]
+    assert {(r.city, r.latitude, r.longitude, r.pipeline_run_date) for r in rows} == {("London", 47.25, 8.5, "2026-05-30")}
     wind = {r.wind_category: (r.hour_count, r.pct_of_hours) for r in R.wind_distribution(obs).collect()}
-    assert wind == {"Light breeze": (19, 79.2), "Moderate breeze": (5, 20.8)}
-    wet = R.wettest_days(obs).collect()
-    assert [(r.date, r.total_rain_mm, r.rainy_hours_count) for r in wet] == [
-        (f"2026-05-{d:02d}", 1.5, 1) for d in (1, 6, 11, 16, 21)]
+    assert wind == {"Calm": (2, 33.3), "Light breeze": (2, 33.3), "Fresh breeze": (1, 16.7), "Strong breeze": (1, 16.7)}
+    wet = [(r.date, r.total_rain_mm, r.rainy_hours_count) for r in R.wettest_days(obs).collect()]
+    assert wet == [("2031-02-04", 2.95, 2), ("2031-02-03", 0.3, 1)]
     conditions = {r.weather_description: r.hour_count for r in R.condition_counts(obs).collect()}
-    assert conditions == {"Clear sky": 16, "Slight rain": 8}
+    assert conditions == {"Clear sky": 2, "Slight rain": 2, "Overcast": 1, "Unknown": 1}
 
 
-def test_dirty_payload_nulls_only_bad_cells(spark):
-    obs, _ = observations(spark, [dirty_payload()])
+def test_junk_nulls_only_its_own_cell(spark):
+    # Junk cells made up for the test.
+    obs, _ = observations(spark, [body(temperature_2m=[None, "mild?", -2.4, 0.0, "NaN", 7.8])])
     rows = sorted(obs.collect(), key=lambda r: r.timestamp)
-    assert len(rows) == 10
-    assert [i for i, r in enumerate(rows) if r.temperature_c is None] == [0, 1, 4]
-    assert [i for i, r in enumerate(rows) if r.thermal_discomfort_delta is None] == [0, 1, 4]
-    q1 = R.daily_summary(obs, as_of="2026-05-01").collect()
-    assert [(r.avg_temp_c, r.min_temp_c, r.max_temp_c, r.total_rain_mm, r.rainy_hours) for r in q1] == [
-        (23.0, 20.0, 26.0, 0.0, 0)]
-    assert R.wettest_days(obs).count() == 0
+    assert [r.temperature_c for r in rows] == [None, None, -2.4, 0.0, None, 7.8]
+    assert [r.thermal_discomfort_delta is None for r in rows] == [True, True, False, False, True, False]
+    days = {r.date[-2:]: (r.avg_temp_c, r.min_temp_c, r.max_temp_c, r.total_rain_mm, r.rainy_hours)
+            for r in R.daily_summary(obs, as_of="2031-02-04").collect()}
+    assert days == {"03": (None, None, None, 0.3, 1), "04": (-1.2, -2.4, 0.0, 3.0, 2), "05": (7.8, 7.8, 7.8, 0.0, 0)}
+
+
+def test_readings_are_rounded_once_after_adding_up(spark):
+    values = [("rain", 0.004), ("rain", 0.004), ("rain", 0.004), ("warm", 1.049), ("warm", 1.049), ("warm", 1.049), ("huge", 1e30)]
+    df = spark.createDataFrame(values, "k string, x double")
+    got = {r.k: (r.s, r.m) for r in df.groupBy("k").agg(exact_sum(F.col("x"), 2).alias("s"), exact_mean(F.col("x"), 1).alias("m")).collect()}
+    assert got == {"rain": (0.01, 0.0), "warm": (3.15, 1.0), "huge": (1e30, 1e30)}
 
 
-# Deliberately broken bodies, made up for the test: one per reject reason,
-# plus two that must pass (a null coordinate, codes written as text).
+# Deliberately broken bodies, made up for the test: each reject reason, then
+# some that must pass (a null coordinate, codes as text or as bare words).
 @pytest.mark.parametrize(
-    "body,reason",
+    "text,reason",
     [
-        ('{"latitude": 51.5, "longitude": -0.1}', "missing_hourly"),
-        ('{"latitude": 51.5, "longitude": -0.1, "hourly": "x"}', "missing_hourly"),
-        ('{"latitude": 51.5, "longitude": -0.1, "hourly": {"time": ["2026', "invalid_json"),
-        (clean_payload(3).replace('"weathercode": [61, 0, 0]', '"weathercode": [61, "bad", 0]'), "bad_weather_code"),
-        (clean_payload(3).replace('"precipitation": [1.5, 0, 0], ', ""), "missing_array"),
-        (clean_payload(3).replace('"windspeed_10m": [10, 11, 12]', '"windspeed_10m": [10, 11]'), "unequal_lengths"),
-        (clean_payload(3).replace('"longitude": -0.1278, ', ""), "missing_coordinate"),
-        (clean_payload(3).replace('"latitude": 51.5074', '"latitude": null'), None),
-        (clean_payload(3).replace('"weathercode": [61, 0, 0]', '"weathercode": [61, "61.0", null]'), None),
+        (body(drop=["hourly"]), "missing_hourly"),
+        (body()[:90], "invalid_json"),
+        (body() + " and more", "invalid_json"),
+        (body() + body(), "invalid_json"),
+        (body() + "," + body(), "invalid_json"),
+        ("", "invalid_json"),
+        (body(weathercode=[3, 61, "rain", 0, 0, 0]), "bad_weather_code"),
+        (body(weathercode=[3, 61, "NaN", 0, 0, 0]), "bad_weather_code"),
+        (body(drop=["precipitation"]), "missing_array"),
+        (body(windspeed_10m=[1, 2]), "unequal_lengths"),
+        (body(drop=["longitude"]), "missing_coordinate"),
+        (body(latitude=None), None),
+        (body(weathercode=[3, "61.0", None, 0, 0, 0]), None),
+        (body(weathercode=[3, float("nan"), True, 0, 0, 0]), None),
+        (" " + body() + "\n", None),
     ],
 )
-def test_reject_reasons(spark, body, reason):
-    _, screened = observations(spark, [body])
+def test_reject_reasons(spark, text, reason):
+    _, screened = observations(spark, [text])
     assert screened.select("reason").first()[0] == reason
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows, spark_rows
-from test_fixtures import clean_payload, observations
+from test_fixtures import API_NAMES, HOURS, body, observations
 from tidemark.operators import reports as R
 from tidemark.plans import ingest
 from tidemark.plans import reports as J
@@ -19,7 +19,8 @@ from tidemark.sources.tables import read_store
 
 @pytest.mark.parametrize("hours", [5, 6, 10, 24, 48])
 def test_one_row_per_hour(spark, hours):
-    obs, _ = observations(spark, [clean_payload(hours)])
+    arrays = dict(zip(API_NAMES, map(list, zip(*(HOURS * 8)[:hours]))))
+    obs, _ = observations(spark, [body(**arrays)])
     assert obs.count() == hours
     assert obs.where(F.col("wind_category").isNull()).count() == 0
 

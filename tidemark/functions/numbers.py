@@ -3,8 +3,8 @@
 Reports round means, sums and shares half away from zero *as if computed
 exactly in decimal*.  Floating-point means can land on the wrong side of a
 rounding boundary, and their value depends on summation order, so these
-builders work on integers scaled by ``10**scale`` and round with integer
-division, which gives the same answer however Spark splits the work.
+builders sum exact decimals and round once, at the end, which gives the same
+answer however Spark splits the work.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def half_even_2dp(x: Column) -> Column:
     return F.rint(x * 100.0) / 100.0 + F.lit(0.0)
 
 
-def _scaled(x: Column, scale: int) -> Column:
-    return F.rint(x * float(10**scale)).cast("bigint")
+# Holds every reading with up to 18 decimals below 10**20.
+_EXACT = "decimal(38,18)"
 
 
 def _floor_div(a: Column, b: Column) -> Column:
@@ -62,26 +62,27 @@ def _round_ratio(num: Column, den: Column, digits: int) -> Column:
     return F.signum(num) * mag.cast("double") / float(p) + F.lit(0.0)
 
 
-def exact_mean(x: Column, digits: int, scale: int = 2) -> Column:
+def _rounded(exact: Column, x: Column, plain: Column, digits: int) -> Column:
+    """Round ``exact``, or ``plain`` where a value of ``x`` is too large for a decimal."""
+    fits = F.count(x) == F.count(x.try_cast(_EXACT))
+    return F.when(fits, F.round(exact, digits).cast("double")).otherwise(F.round(plain, digits))
+
+
+def exact_mean(x: Column, digits: int) -> Column:
     """Aggregate: mean of non-null ``x`` rounded half away from zero to ``digits``.
 
-    Inputs are read at ``scale`` decimals.  Null when every input is null.
+    Null when every input is null.
     """
-    s = F.sum(_scaled(x, scale))
-    n = F.count(x)
-    mean = _round_ratio(s, n * (10**scale), digits)
-    return F.when(n > 0, mean)
+    total = F.sum(x.try_cast(_EXACT))
+    return F.when(F.count(x) > 0, _rounded(F.try_divide(total, F.count(x)), x, F.avg(x), digits))
 
 
-def exact_sum(x: Column, digits: int, scale: int = 2) -> Column:
+def exact_sum(x: Column, digits: int) -> Column:
     """Aggregate: sum of non-null ``x`` rounded half away from zero to ``digits``.
 
     Null when every input is null.
     """
-    s = F.sum(_scaled(x, scale))
-    if digits >= scale:
-        return s.cast("double") / float(10**scale) + F.lit(0.0)
-    return _round_ratio(s, F.lit(10**scale), digits)
+    return _rounded(F.sum(x.try_cast(_EXACT)), x, F.sum(x), digits)
 
 
 def rounded_share_pct(part: Column, whole: Column, digits: int = 1) -> Column:

@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV field with the comma before it: a double-quoted field (quotes
-# doubled inside), or an unquoted run up to the next comma.  The line is
+# doubled inside) with whatever follows its closing quote, or an unquoted run
+# up to the next comma.  The possessive quantifiers never go back, so a field
+# of any length is read in a loop, not by recursion.  The line is
 # read with a comma put in front, so every match consumes a comma and none
 # is empty (an empty match would make the regex engine skip a character).
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
 
 
 def trim_space(c: Column) -> Column:
@@ -21,7 +23,8 @@ def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, honouring double-quote quoting.
 
     Quoted fields lose their surrounding quotes and a doubled quote becomes
-    one quote, so '"12,345"' is the single field '12,345'.
+    one quote, so '"12,345"' is the single field '12,345'.  A field with text
+    after its closing quote keeps both, so that it fails later checks.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(

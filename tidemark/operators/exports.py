@@ -26,12 +26,12 @@ EXPORT_REASONS = ["field_count", "bad_date", "bad_number"]
 
 
 def path_parts(file_path: str = "file_path") -> list[Column]:
-    """brand, channel and the upload date named by the file (as a date)."""
+    """brand, channel and the upload date named by the file; null where the path is too short."""
     parts = F.split(F.col(file_path), "/", -1)
-    name = F.element_at(parts, 3)
+    name = F.get(parts, F.lit(2))
     return [
-        F.element_at(parts, 1).alias("brand"),
-        F.element_at(parts, 2).alias("channel"),
+        F.get(parts, F.lit(0)).alias("brand"),
+        F.get(parts, F.lit(1)).alias("channel"),
         F.try_to_date(F.regexp_extract(name, r"^(.*)\.csv$", 1), "yyyy-MM-dd").alias(
             "upload_date"
         ),
@@ -46,6 +46,10 @@ def _clean_line() -> Column:
     )
 
 
+def _measure_type(measure: str):
+    return schemas.SPEND if measure == "spend" else "bigint"
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Data lines (not the header, not empty) with their fields and a ``reason``.
 
@@ -63,17 +67,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
     date_text = f[0]
     date_ok = date_text.rlike(DATE_TEXT) & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
 
-    def bad(i: int, pattern: str) -> Column:
+    def bad(i: int, measure: str) -> Column:
+        """Not a number, or one too large for its column."""
         v = f[i]
-        return (v != "") & ~v.rlike(pattern)
-
-    number_bad = reduce(
-        or_,
-        [
-            bad(i + 1, SPEND_TEXT if m == "spend" else COUNT_TEXT)
-            for i, m in enumerate(schemas.EXPORT_MEASURES)
-        ],
-    )
+        pattern = SPEND_TEXT if measure == "spend" else COUNT_TEXT
+        return (v != "") & (~v.rlike(pattern) | v.try_cast(_measure_type(measure)).isNull())
+
+    number_bad = reduce(or_, [bad(i + 1, m) for i, m in enumerate(schemas.EXPORT_MEASURES)])
     reason = (
         F.when(F.size(f) != FIELD_COUNT, F.lit("field_count"))
         .when(~date_ok, F.lit("bad_date"))
@@ -95,8 +95,7 @@ def typed_lines(split: DataFrame) -> DataFrame:
 
     def measure(i: int, name: str) -> Column:
         v = F.when(f[i] != "", f[i])
-        t = schemas.SPEND if name == "spend" else "bigint"
-        return v.try_cast(t).alias(name)
+        return v.try_cast(_measure_type(name)).alias(name)
 
     return split.where(F.col("reason").isNull()).select(
         "brand",

@@ -20,6 +20,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tidemark import schemas
 from tidemark.functions import (
@@ -45,6 +46,12 @@ REJECT_REASONS = [
 
 _PARSED = "_parsed"
 
+# How a bare NaN or infinity reads once parsed as text; the quoted word has no quotes left.
+BARE_NUMBERS = ['"NaN"', '"Infinity"', '"-Infinity"']
+# Parsed as text, true and "true" are the same, so the body must tell.
+FLAGS = ["true", "false"]
+QUOTED_FLAG = r'"weathercode"\s*:\s*\[[^\]]*"(true|false)"'
+
 
 def _hourly(name: str) -> Column:
     return F.col(f"{_PARSED}.hourly").getField(name)
@@ -85,9 +92,11 @@ def _reason_when_parsed() -> Column:
         lat.isNull() | lon.isNull(),
         ~(F.array_contains(keys, "latitude") & F.array_contains(keys, "longitude")),
     ).otherwise(F.lit(False))
+    # Only quoted text can be a bad code; a bare NaN or true is a missing one.
+    code, is_flag = _hourly("weathercode"), lambda x: x.isin(*FLAGS)
     bad_code = F.exists(
-        _hourly("weathercode"), lambda x: x.isNotNull() & ~is_decimal_text(x)
-    )
+        code, lambda x: x.isNotNull() & ~is_decimal_text(x) & ~x.isin(*BARE_NUMBERS, *FLAGS)
+    ) | F.when(F.exists(code, is_flag), F.col("body").rlike(QUOTED_FLAG)).otherwise(F.lit(False))
     return (
         F.when(F.col(f"{_PARSED}.hourly").isNull(), F.lit("missing_hourly"))
         .when(reduce(or_, [a.isNull() for a in arrays]), F.lit("missing_array"))
@@ -103,9 +112,11 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     The parsed body stays in the hidden ``_parsed`` column for
     ``explode_hours``; persist the result when it feeds several outputs.
     """
+    # Read as the only element of a list, a body followed by more text fails
+    # to parse, and one followed by a second document gives two elements.
     parsed = F.from_json(
-        F.col("body"),
-        schemas.PAYLOAD_BODY,
+        F.concat(F.lit("["), F.col("body"), F.lit("]")),
+        ArrayType(schemas.PAYLOAD_BODY),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
     failed = F.col("error").isNotNull() | F.col("body").isNull()
@@ -119,7 +130,8 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     # from_json call into every expression (and pushed-down filter) that
     # reads the parsed body: each body is parsed exactly once.
     parsed_once = payloads.select("*", F.explode(F.array(parsed)).alias(_PARSED))
-    return parsed_once.withColumn("reason", reason)
+    only = F.when(F.size(_PARSED) == 1, F.get(F.col(_PARSED), F.lit(0)))
+    return parsed_once.withColumn(_PARSED, only).withColumn("reason", reason)
 
 
 def payload_rejects(screened: DataFrame) -> DataFrame:
@@ -206,16 +218,3 @@ def to_observations(kept: DataFrame, weather_codes: DataFrame, run_date: Column)
 def observation_columns(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Project to the 17 stored columns in sink order (plus ``extra``)."""
     return df.select(*schemas.OBSERVATION_NAMES, *(extra or []))
-
-
-def cell_quality(kept: DataFrame) -> DataFrame:
-    """Per-position flags: each measure null after coercion, code null, junk cells."""
-    out = kept
-    junk_terms = []
-    for dst, src in schemas.MEASURES:
-        raw = F.col(f"_{src}")
-        value = coerce_number(raw)
-        out = out.withColumn(f"_null_{dst}", value.isNull())
-        junk_terms.append((raw.isNotNull() & value.isNull()).cast("int"))
-    out = out.withColumn("_null_code", F.col("_weathercode").isNull())
-    return out.withColumn("_junk", reduce(lambda a, b: a + b, junk_terms))

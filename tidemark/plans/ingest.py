@@ -80,9 +80,8 @@ def ingest_weather_run(
 
     Rejected payloads (dry runs included) are appended to ``quarantine_path``
     with their reason and never stop the load.  Accepted rows of non-dry
-    runs are appended in sink order.  When the non-dry runs have payloads
-    but none was accepted, nothing is written and ``NoAcceptedPayloads`` is
-    raised.  The screened payloads are persisted once because they feed the
+    runs are appended in sink order.  When no payload of a non-dry run was
+    accepted, nothing is written and ``NoAcceptedPayloads`` is raised.  The screened payloads are persisted once because they feed the
     quarantine, the guard and the load.  ``payloads`` defaults to the
     folder's landed ``payloads`` table.
     """
@@ -92,10 +91,7 @@ def ingest_weather_run(
     try:
         runs = read_table(spark, root, "run_requests")
         live = screened.join(runs.where(~F.col("dry_run")).select("run_id"), "run_id", "left_semi")
-        counts = live.agg(
-            F.count("*").alias("n"), F.count_if(F.col("reason").isNull()).alias("ok")
-        ).first()
-        if counts["n"] > 0 and counts["ok"] == 0:
+        if live.where(F.col("reason").isNull()).isEmpty():
             raise NoAcceptedPayloads("no payload of the runs being loaded was accepted")
         store.append(spark, P.payload_rejects(screened), quarantine_path)
         batch = store.require_columns(store.conform(load_batch(spark, root, screened)))
