@@ -222,3 +222,43 @@ def test_channel_anomalies(spark, sf):
             if abs(z) > 3:
                 expected.append((b, c, d, m, v, statistics.fmean(prior), sd, z, "high" if z > 0 else "low"))
     assert_same_rows(spark_rows(J.channel_anomalies(spark, root)), expected, digits=5)
+
+
+def test_brand_page_shows_the_brands_cards(spark):
+    root = f"{data_dir()}/sf0.01"
+    cards = {(r.brand, r.channel): r for r in J.channel_weekly_snapshot(spark, root).collect()}
+    refresh = {r.brand: r.next_refresh for r in J.data_freshness(spark, root).collect()}
+    labels = {(r.brand, r.channel): r.label for r in J.focus_highlight(spark, root).collect()}
+    shared = ["metric", "value", "prior_value", "delta_pct", "status", "direction", "is_focus", "is_watch",
+              "data_as_of", "is_stale"]
+    for brand in {b for b, _ in cards}:
+        page = J.brand_dashboard(spark, root, brand).collect()
+        assert sorted(r.channel for r in page) == sorted(c for b, c in cards if b == brand)
+        for r in page:
+            card = cards[brand, r.channel]
+            assert [r[c] for c in shared] == [card[c] for c in shared]
+            assert r.next_refresh == refresh.get(brand)
+            assert r.focus_label == labels.get((brand, r.channel))
+            assert r.notice == (None if card.has_data else f"No data for {r.channel} this week")
+    assert J.brand_dashboard(spark, root, "no such brand").count() == 0
+
+
+def test_changed_answers_are_the_cards_that_differ_today(spark):
+    root = f"{data_dir()}/sf0.01"
+    changed = {(r.as_of, r.brand, r.channel): r for r in J.changed_answers(spark, root).collect()}
+    then = {(r.as_of, r.brand, r.channel): r for r in J.snapshot_backfill(spark, root).collect()}
+    answers = ["status", "is_focus", "is_watch"]
+    for as_of in ["2025-07-14", "2025-10-27", "2025-12-29"]:
+        for now in J.channel_weekly_snapshot(spark, root, as_of).collect():
+            key = (now.as_of, now.brand, now.channel)
+            old = then[key]
+            assert (key in changed) == any(old[c] != now[c] for c in answers)
+            if key in changed:
+                assert [changed[key][f"old_{c}"] for c in answers] == [old[c] for c in answers]
+                assert [changed[key][f"new_{c}"] for c in answers] == [now[c] for c in answers]
+
+
+def test_invalid_lines_are_quarantined_beside_the_valid_ones(spark, scratch):
+    root, path = f"{data_dir()}/odd", f"{scratch}/export-quarantine"
+    J.accepted_lines(spark, root, path)
+    assert_same_rows(spark_rows(spark.read.parquet(path)), spark_rows(J.export_rejects(spark, root)))

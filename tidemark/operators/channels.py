@@ -155,6 +155,17 @@ def channel_status(wow: DataFrame, weekly: DataFrame, threshold: float = STATUS_
     )
 
 
+def change_label(channel: Column, delta_pct: Column) -> Column:
+    """A short sentence that says how far a channel moved last week."""
+    moved = F.format_string(
+        "%s %s %.1f%% last week",
+        channel,
+        F.when(delta_pct > 0, F.lit("rose")).otherwise(F.lit("fell")),
+        F.abs(delta_pct),
+    )
+    return F.when(delta_pct == 0, F.format_string("%s did not change last week", channel)).otherwise(moved)
+
+
 def focus_highlight(wow: DataFrame) -> DataFrame:
     """Per brand, the channel with the largest absolute change (ties: smallest name)."""
     best = (
@@ -171,14 +182,7 @@ def focus_highlight(wow: DataFrame) -> DataFrame:
         )
     )
     d = F.col("b.delta_pct")
-    label = F.when(d == 0, F.format_string("%s did not change last week", F.col("b.channel"))).otherwise(
-        F.format_string(
-            "%s %s %.1f%% last week",
-            F.col("b.channel"),
-            F.when(d > 0, F.lit("rose")).otherwise(F.lit("fell")),
-            F.abs(d),
-        )
-    )
+    label = change_label(F.col("b.channel"), d)
     return best.select(
         "as_of", "brand", F.col("b.channel").alias("channel"), d.alias("delta_pct"), label.alias("label")
     )
@@ -557,3 +561,30 @@ def channel_cards(
         .withColumn("is_watch", F.coalesce(F.col("_watch") == F.col("channel"), F.lit(False)))
         .select(*SNAPSHOT_COLUMNS)
     )
+
+
+def brand_page(cards: DataFrame) -> DataFrame:
+    """The cards of one brand and report date with their week, labels and notices."""
+    channel = F.col("channel")
+    return cards.select(
+        "channel",
+        F.date_sub("as_of", 7).alias("week_start"),
+        F.date_sub("as_of", 1).alias("week_end"),
+        "metric", "value", "prior_value", "delta_pct", "status", "direction", "is_focus", "is_watch",
+        F.when(F.col("is_focus"), change_label(channel, F.col("delta_pct"))).alias("focus_label"),
+        F.when(~F.col("has_data"), F.concat(F.lit("No data for "), channel, F.lit(" this week"))).alias("notice"),
+        "data_as_of",
+        F.date_add("data_as_of", REFRESH_DAYS).alias("next_refresh"),
+        "is_stale",
+    )
+
+
+def changed_answers(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cards whose status, focus or watch mark differs between two versions."""
+    key = ["as_of", "brand", "channel"]
+    answers = ["status", "delta_pct", "is_focus", "is_watch"]
+    before = old.select(*key, *[F.col(c).alias(f"old_{c}") for c in answers])
+    after = new.select(*key, *[F.col(c).alias(f"new_{c}") for c in answers])
+    same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in ["status", "is_focus", "is_watch"]]
+    pairs = [f"{version}_{c}" for c in answers for version in ("old", "new")]
+    return before.join(after, key).where(~(same[0] & same[1] & same[2])).select(*key, *pairs)

@@ -89,26 +89,35 @@ def export_rejects(split: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(split: DataFrame) -> DataFrame:
-    """Valid lines as typed daily rows; every version of a day is kept."""
+DAILY_COLUMNS = ["brand", "channel", "date", *schemas.EXPORT_MEASURES, "file_path", "uploaded_at"]
+TYPED_COLUMNS = [*DAILY_COLUMNS, "line_number"]
+
+
+def checked_lines(split: DataFrame) -> DataFrame:
+    """Every data line with its typed values, its text, its ``reason`` and whether it is ``valid``."""
     f = F.col("_f")
 
     def measure(i: int, name: str) -> Column:
-        v = F.when(f[i] != "", f[i])
-        return v.try_cast(_measure_type(name)).alias(name)
+        v = F.get(f, F.lit(i))
+        return F.when(v != "", v).try_cast(_measure_type(name)).alias(name)
 
-    return split.where(F.col("reason").isNull()).select(
+    return split.select(
         "brand",
         "channel",
-        F.try_to_date(f[0], "yyyy-MM-dd").alias("date"),
+        F.try_to_date(F.get(f, F.lit(0)), "yyyy-MM-dd").alias("date"),
         *[measure(i + 1, m) for i, m in enumerate(schemas.EXPORT_MEASURES)],
         "file_path",
         "uploaded_at",
         "line_number",
+        "line",
+        "reason",
+        F.col("reason").isNull().alias("valid"),
     )
 
 
-DAILY_COLUMNS = ["brand", "channel", "date", *schemas.EXPORT_MEASURES, "file_path", "uploaded_at"]
+def typed_lines(split: DataFrame) -> DataFrame:
+    """Valid lines as typed daily rows; every version of a day is kept."""
+    return checked_lines(split).where("valid").select(*TYPED_COLUMNS)
 
 
 def latest_rows(typed: DataFrame, keys: list[str] = ["brand", "channel", "date"]) -> DataFrame:

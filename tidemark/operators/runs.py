@@ -44,6 +44,15 @@ def _iso(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM-dd")
 
 
+def date_range(window_days: int = DEFAULT_WINDOW_DAYS) -> list[Column]:
+    """A run's own start and end date, else the ``window_days`` days ending on the run date."""
+    run_day = F.to_date(F.col("run_date"))
+    return [
+        F.coalesce(F.col("start_date"), _iso(F.date_sub(run_day, window_days - 1))).alias("start_date"),
+        F.coalesce(F.col("end_date"), _iso(run_day)).alias("end_date"),
+    ]
+
+
 def request_plan(runs: DataFrame, locations: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """One fetch request per entry that names a known location exactly.
 
@@ -51,7 +60,6 @@ def request_plan(runs: DataFrame, locations: DataFrame, window_days: int = DEFAU
     range); the date range is the run's own, else the ``window_days`` days
     ending on the run date.
     """
-    run_day = F.to_date(F.col("run_date"))
     places = locations.select(F.col("city").alias("entry"), "latitude", "longitude")
     return city_entries(runs).join(places, "entry", "inner").select(
         "run_id",
@@ -59,10 +67,25 @@ def request_plan(runs: DataFrame, locations: DataFrame, window_days: int = DEFAU
         F.col("entry").alias("city"),
         "latitude",
         "longitude",
-        F.coalesce(F.col("start_date"), _iso(F.date_sub(run_day, window_days - 1))).alias(
-            "start_date"
-        ),
-        F.coalesce(F.col("end_date"), _iso(run_day)).alias("end_date"),
+        *date_range(window_days),
+    )
+
+
+def retry_plan(screened: DataFrame, runs: DataFrame, locations: DataFrame) -> DataFrame:
+    """One fetch request per non-dry run and city of which no payload was accepted.
+
+    However often a city failed in a run, it is asked for once.  A city
+    without a location of exactly that name has no coordinates to ask for.
+    """
+    failed = (
+        screened.groupBy("run_id", "city")
+        .agg(F.bool_and(F.col("reason").isNotNull()).alias("_failed"))
+        .where("_failed")
+    )
+    return (
+        failed.join(runs.where(~F.col("dry_run")), "run_id")
+        .join(locations.select("city", "latitude", "longitude"), "city")
+        .select("run_id", "city", "latitude", "longitude", *date_range())
     )
 
 

@@ -14,37 +14,62 @@ from pyspark.sql import types as T
 from tidemark import config as cfgmod
 from tidemark.operators import channels as C
 from tidemark.operators import exports as E
+from tidemark.sources import store
 from tidemark.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-12-29"
+DEFAULT_BRAND = "Mapleleaf"
 BACKFILL_START = "2025-07-14"
 BACKFILL_END = "2025-12-29"
 
 
-def _split(spark: SparkSession, root: str) -> DataFrame:
+def _lines(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    """The export lines, or those of one brand, whose name starts their path."""
     cfgmod.use_utc(spark)
-    return E.split_lines(read_table(spark, root, "export_lines"))
+    lines = read_table(spark, root, "export_lines")
+    return lines if brand is None else lines.where(F.col("file_path").startswith(f"{brand}/"))
 
 
-def _typed(spark: SparkSession, root: str) -> DataFrame:
-    return E.typed_lines(_split(spark, root))
+def _typed(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    return E.typed_lines(E.split_lines(_lines(spark, root, brand)))
 
 
-def _daily(spark: SparkSession, root: str) -> DataFrame:
-    return E.latest_rows(_typed(spark, root))
+def _daily(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    return E.latest_rows(_typed(spark, root, brand))
 
 
-def _config(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "brand_channels")
+def _config(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    channels = read_table(spark, root, "brand_channels")
+    return channels if brand is None else channels.where(F.col("brand") == brand)
+
+
+def accepted_lines(
+    spark: SparkSession, root: str, quarantine_path: str | None = None, brand: str | None = None
+) -> DataFrame:
+    """Set invalid export lines aside in a quarantine table; returns the valid ones, typed.
+
+    Lines are split once and written to the shared scratch folder, from where
+    both the quarantine and any number of later steps read them.
+    """
+    checked = E.checked_lines(E.split_lines(_lines(spark, root, brand)))
+    path = cfgmod.scratch_path(spark, "export-lines")
+    checked.write.partitionBy("valid").parquet(path)
+    staged = spark.read.schema(checked.schema).parquet(path)
+    store.append(
+        spark,
+        E.export_rejects(staged.where(~F.col("valid"))),
+        quarantine_path or cfgmod.output_path(spark, "export_rejects"),
+    )
+    return staged.where("valid").select(*E.TYPED_COLUMNS)
 
 
 class _Report:
     """The shared inputs of one report date, built lazily from the tables."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str):
+    def __init__(self, spark: SparkSession, root: str, as_of: str, brand: str | None = None):
         self.as_of = as_of
-        self.daily = C.at_report_date(_daily(spark, root), as_of)
-        self.config = _config(spark, root)
+        self.daily = C.at_report_date(_daily(spark, root, brand), as_of)
+        self.config = _config(spark, root, brand)
         self.config_rows = C.config_at(self.config, C.report_dates(as_of))
         self.weekly = C.weekly_channel_totals(self.daily)
         self.metrics = C.primary_metric(self.weekly, self.config)
@@ -53,13 +78,13 @@ class _Report:
 
 
 def parse_channel_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Typed daily rows per brand, channel and date, latest upload kept."""
-    return _daily(spark, root)
+    """Typed daily rows per brand, channel and date, latest upload kept; invalid lines are quarantined."""
+    return E.latest_rows(accepted_lines(spark, root))
 
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every data line that fails validation, with the reason."""
-    return E.export_rejects(_split(spark, root))
+    return E.export_rejects(E.split_lines(_lines(spark, root)))
 
 
 def export_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -73,81 +98,107 @@ def late_uploads(spark: SparkSession, root: str) -> DataFrame:
     return E.late_uploads(read_table(spark, root, "export_lines"))
 
 
-def weekly_channel_totals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def weekly_channel_totals(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Measure sums per brand, channel and week counted back from ``as_of``."""
-    return _Report(spark, root, as_of).weekly.drop("as_of")
+    return _Report(spark, root, as_of, brand).weekly.drop("as_of")
 
 
-def primary_metric(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def primary_metric(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Each configured brand-channel's primary metric per week."""
-    return _Report(spark, root, as_of).metrics.drop("as_of")
+    return _Report(spark, root, as_of, brand).metrics.drop("as_of")
 
 
-def week_over_week(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def week_over_week(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Last week's primary metric against the week before."""
-    r = _Report(spark, root, as_of)
+    r = _Report(spark, root, as_of, brand)
     return r.wow.select("brand", "channel", "metric", "value", "prior_value", "delta_pct")
 
 
-def channel_status(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def channel_status(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """On track, Watch, Underperforming or No data per configured brand-channel."""
-    return _Report(spark, root, as_of).status.select(
+    return _Report(spark, root, as_of, brand).status.select(
         "brand", "channel", "metric", "value", "prior_value", "delta_pct",
         "adjusted_delta_pct", "status", "direction",
     )
 
 
-def focus_highlight(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def focus_highlight(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Per brand, the channel that moved most last week, with a label."""
-    return C.focus_highlight(_Report(spark, root, as_of).wow).drop("as_of")
+    return C.focus_highlight(_Report(spark, root, as_of, brand).wow).drop("as_of")
 
 
-def channel_to_watch(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def channel_to_watch(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Per brand, at most one channel that worsened sharply."""
-    return C.channel_to_watch(_Report(spark, root, as_of).status).drop("as_of")
+    return C.channel_to_watch(_Report(spark, root, as_of, brand).status).drop("as_of")
 
 
-def missing_channels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def missing_channels(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Configured channels with no data last week, said explicitly."""
-    r = _Report(spark, root, as_of)
+    r = _Report(spark, root, as_of, brand)
     return C.missing_channels(r.daily, r.config_rows).drop("as_of")
 
 
-def data_freshness(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def data_freshness(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Per brand: data end, last upload, next refresh and staleness."""
-    r = _Report(spark, root, as_of)
-    lines = read_table(spark, root, "export_lines").select(
+    r = _Report(spark, root, as_of, brand)
+    lines = _lines(spark, root, brand).select(
         E.path_parts()[0], "uploaded_at", F.to_date(F.lit(as_of)).alias("as_of")
     )
     return C.data_freshness(r.daily, lines).drop("as_of")
 
 
-def four_week_trend(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def four_week_trend(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Weeks -4..-1 against their trailing four-week mean."""
-    return C.four_week_trend(_Report(spark, root, as_of).metrics).drop("as_of")
+    return C.four_week_trend(_Report(spark, root, as_of, brand).metrics).drop("as_of")
 
 
-def normalised_mover(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def normalised_mover(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Per brand, the largest last move relative to the channel's own volatility."""
-    r = _Report(spark, root, as_of)
+    r = _Report(spark, root, as_of, brand)
     return C.normalised_mover(r.metrics, r.config_rows).drop("as_of")
 
 
-def channel_health(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def channel_health(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Last week above, at or below the recent norm."""
-    r = _Report(spark, root, as_of)
+    r = _Report(spark, root, as_of, brand)
     return C.channel_health(r.metrics, r.config_rows).drop("as_of")
 
 
-def drop_alerts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def drop_alerts(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Configured channels that fell past the brand's own alert threshold."""
-    r = _Report(spark, root, as_of)
+    r = _Report(spark, root, as_of, brand)
     return C.drop_alerts(r.status, r.config_rows).drop("as_of")
 
 
-def brand_comparison(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def brand_comparison(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
     """Brands side by side per channel."""
-    return C.brand_comparison(_Report(spark, root, as_of).status).drop("as_of")
+    return C.brand_comparison(_Report(spark, root, as_of, brand).status).drop("as_of")
 
 
 def channel_anomalies(spark: SparkSession, root: str) -> DataFrame:
@@ -209,12 +260,6 @@ def read_cards(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def build_cards(
-    spark: SparkSession, root: str, start: str, end: str | None = None, visible_only: bool = True
-) -> DataFrame:
-    return C.channel_cards(_typed(spark, root), _config(spark, root), start, end, 7, visible_only)
-
-
 def channel_weekly_snapshot(
     spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, path: str | None = None
 ) -> DataFrame:
@@ -224,7 +269,8 @@ def channel_weekly_snapshot(
     of ``as_of`` read back from ``path`` (a new warehouse folder by default).
     """
     path = path or cfgmod.output_path(spark, "channel_cards")
-    write_cards(spark, build_cards(spark, root, as_of, as_of, visible_only=False), path)
+    cards = C.channel_cards(accepted_lines(spark, root), _config(spark, root), as_of, visible_only=False)
+    write_cards(spark, cards, path)
     return read_cards(spark, path).where(F.col("as_of") == F.to_date(F.lit(as_of)))
 
 
@@ -239,5 +285,26 @@ def snapshot_backfill(
     uploaded by the end of its own day, computed in one job and written per
     date and brand."""
     path = path or cfgmod.output_path(spark, "channel_cards")
-    write_cards(spark, build_cards(spark, root, start, end, visible_only=True), path)
+    write_cards(spark, C.channel_cards(accepted_lines(spark, root), _config(spark, root), start, end), path)
     return read_cards(spark, path)
+
+
+def brand_dashboard(
+    spark: SparkSession, root: str, brand: str = DEFAULT_BRAND, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """The weekly page of one brand: a card per channel, marks, notices and data freshness.
+
+    Only this brand's export lines are read.  An unknown brand has no rows.
+    """
+    lines = accepted_lines(spark, root, brand=brand)
+    return C.brand_page(C.channel_cards(lines, _config(spark, root, brand), as_of, visible_only=False))
+
+
+def changed_answers(
+    spark: SparkSession, root: str, start: str = BACKFILL_START, end: str = BACKFILL_END
+) -> DataFrame:
+    """Past cards whose answer would differ today, because data came late or was restated."""
+    lines, channels = accepted_lines(spark, root), _config(spark, root)
+    seen_then = C.channel_cards(lines, channels, start, end, visible_only=True)
+    seen_now = C.channel_cards(lines, channels, start, end, visible_only=False)
+    return C.changed_answers(seen_then, seen_now)

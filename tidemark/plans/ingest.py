@@ -50,13 +50,18 @@ def observation_rows(screened: DataFrame, runs: DataFrame, weather_codes: DataFr
 CARRY = ["run_id", "dry_run", "request_id", "fetched_at", "pos"]
 
 
+def loadable_rows(screened: DataFrame, runs: DataFrame, weather_codes: DataFrame) -> DataFrame:
+    """Observation rows of the accepted payloads of non-dry runs."""
+    live = runs.where(~F.col("dry_run"))
+    return P.observation_columns(observation_rows(screened, live, weather_codes), CARRY)
+
+
 def load_batch(spark: SparkSession, root: str, screened: DataFrame | None = None) -> DataFrame:
     """Observation rows that a load of every non-dry run would append."""
     screened = screened if screened is not None else screened_payloads(spark, root)
-    rows = observation_rows(
+    return loadable_rows(
         screened, read_table(spark, root, "run_requests"), read_table(spark, root, "weather_codes")
     )
-    return P.observation_columns(rows.where(~F.col("dry_run")), CARRY)
 
 
 def load_batch_with_elevation(spark: SparkSession, root: str) -> DataFrame:
@@ -69,45 +74,69 @@ def load_batch_with_elevation(spark: SparkSession, root: str) -> DataFrame:
     return P.observation_columns(rows.where(~F.col("dry_run")), ["elevation_m"])
 
 
-def ingest_weather_run(
-    spark: SparkSession,
-    root: str,
+def load_payloads(
+    payloads: DataFrame,
+    runs: DataFrame,
+    weather_codes: DataFrame,
     store_path: str,
     quarantine_path: str,
-    payloads: DataFrame | None = None,
+    allow_empty: bool = False,
 ) -> None:
-    """Load every run's landed payloads into the store at ``store_path``.
+    """Append the accepted rows of non-dry runs to the store, and the rejects to the quarantine.
 
-    Rejected payloads (dry runs included) are appended to ``quarantine_path``
-    with their reason and never stop the load.  Accepted rows of non-dry
-    runs are appended in sink order.  When no payload of a non-dry run was
-    accepted, nothing is written and ``NoAcceptedPayloads`` is raised.  The screened payloads are persisted once because they feed the
-    quarantine, the guard and the load.  ``payloads`` defaults to the
-    folder's landed ``payloads`` table.
+    When no payload of a non-dry run was accepted, nothing is written and
+    ``NoAcceptedPayloads`` is raised, unless ``allow_empty``.  The parsed
+    payloads are kept, without their raw bodies, because they feed the guard,
+    the quarantine and the load.
     """
-    config.use_utc(spark)
-    landed = payloads if payloads is not None else read_table(spark, root, "payloads")
-    screened = P.screen_payloads(landed).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = payloads.sparkSession
+    screened = P.screen_payloads(payloads).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        runs = read_table(spark, root, "run_requests")
         live = screened.join(runs.where(~F.col("dry_run")).select("run_id"), "run_id", "left_semi")
-        if live.where(F.col("reason").isNull()).isEmpty():
+        if not allow_empty and live.where(F.col("reason").isNull()).isEmpty():
             raise NoAcceptedPayloads("no payload of the runs being loaded was accepted")
         store.append(spark, P.payload_rejects(screened), quarantine_path)
-        batch = store.require_columns(store.conform(load_batch(spark, root, screened)))
+        batch = store.require_columns(store.conform(loadable_rows(screened, runs, weather_codes)))
         store.append(spark, batch, store_path)
     finally:
         screened.unpersist()
 
 
+def ingest_weather_run(
+    spark: SparkSession,
+    root: str,
+    store_path: str,
+    quarantine_path: str,
+) -> None:
+    """Load every run's landed payloads into the store at ``store_path``.
+
+    Rejected payloads (dry runs included) go to ``quarantine_path`` and never
+    stop the load; a load without any accepted payload fails.
+    """
+    config.use_utc(spark)
+    load_payloads(
+        read_table(spark, root, "payloads"),
+        read_table(spark, root, "run_requests"),
+        read_table(spark, root, "weather_codes"),
+        store_path,
+        quarantine_path,
+    )
+
+
 # ----------------------------------------------------------------------------
 # Jobs of (spark, root) returning one DataFrame each.
 
 
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed payload set aside whole, with the first reason that applies."""
+    """Set aside every landed payload that can't be loaded, with the first reason that applies.
+
+    The rejects are appended to a quarantine table, and returned from there.
+    """
     config.use_utc(spark)
-    return P.payload_rejects(screened_payloads(spark, root))
+    quarantine = config.output_path(spark, "payload_rejects")
+    rejects = P.payload_rejects(screened_payloads(spark, root))
+    store.append(spark, rejects, quarantine)
+    return spark.read.schema(rejects.schema).parquet(quarantine)
 
 
 def ingest_weather_run_job(spark: SparkSession, root: str) -> DataFrame:
@@ -148,11 +177,9 @@ def dry_run_preview(spark: SparkSession, root: str, rows: int = PREVIEW_ROWS) ->
     its rows in one task.
     """
     config.use_utc(spark)
-    obs = observation_rows(
-        screened_payloads(spark, root),
-        read_table(spark, root, "run_requests"),
-        read_table(spark, root, "weather_codes"),
-    ).where(F.col("dry_run"))
+    dry = read_table(spark, root, "run_requests").where(F.col("dry_run"))
+    payloads = read_table(spark, root, "payloads").join(dry.select("run_id"), "run_id", "left_semi")
+    obs = observation_rows(P.screen_payloads(payloads), dry, read_table(spark, root, "weather_codes"))
     rank = F.row_number().over(Window.partitionBy("run_id").orderBy("request_id", "pos"))
     ranked = obs.withColumn("preview_rank", rank).where(F.col("preview_rank") <= rows)
     return ranked.select(

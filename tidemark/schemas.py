@@ -93,6 +93,16 @@ PAYLOAD_BODY = T.StructType(
     ]
 )
 
+# Recorded answers of the weather service; ``status`` is null when none came in time.
+PAYLOAD_RESPONSES = _struct(
+    ("latitude", D),
+    ("longitude", D),
+    ("start_date", S),
+    ("end_date", S),
+    ("status", L),
+    ("body", S),
+)
+
 BRANDS = _struct(("brand", S), ("home_city", S), ("onboarded_on", DT))
 BRAND_CHANNELS = _struct(
     ("brand", S),
@@ -123,6 +133,7 @@ TABLE_SCHEMAS = {
     "weather_codes": WEATHER_CODES,
     "run_requests": RUN_REQUESTS,
     "payloads": PAYLOADS,
+    "payload_responses": PAYLOAD_RESPONSES,
     "hourly_weather": OBSERVATION,
     "brands": BRANDS,
     "brand_channels": BRAND_CHANNELS,

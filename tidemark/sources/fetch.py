@@ -1,6 +1,6 @@
 """Fetch hourly weather for request rows from an HTTP service, on the executors.
 
-Requests are rows of a DataFrame (one per city, run and date chunk).  They
+Requests are rows of a DataFrame (one per city and run).  They
 are spread over ``partitions`` tasks, and each task calls the service for
 its rows through a *transport*: a picklable callable that takes the query
 parameters and returns ``(body, error)``.  Exactly one of the two is set:
@@ -75,13 +75,6 @@ class HttpTransport:
             return None, f"request failed: {exc}"
 
 
-class UnconfiguredTransport:
-    """Lands an error for every request when no service address is configured."""
-
-    def __call__(self, params: dict) -> tuple:
-        return None, "no weather service configured"
-
-
 def _fetch_batches(transport: Transport, threads: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def call(row: dict) -> dict:
         try:
@@ -106,10 +99,29 @@ def _fetch_batches(transport: Transport, threads: int) -> Callable[[Iterator[pd.
     return run
 
 
-def with_request_ids(chunks: DataFrame) -> DataFrame:
-    """A stable request id per (run, position, chunk), so a re-run lands the same ids."""
-    return chunks.withColumn(
-        "request_id", F.abs(F.xxhash64("run_id", "position", "chunk"))
+def with_request_ids(requests: DataFrame, *key: str) -> DataFrame:
+    """A stable request id per ``key``, so a re-run lands the same ids."""
+    return requests.withColumn("request_id", F.abs(F.xxhash64(*key)))
+
+
+def recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Answer requests from recorded responses, to replay a fetch without the service.
+
+    A response belongs to one place and date range.  Like a live call, a
+    status other than 200, a missing answer and a range that was never
+    recorded give an error row.
+    """
+    asked = ["latitude", "longitude", "start_date", "end_date"]
+    recorded = responses.dropDuplicates(asked).withColumn("_recorded", F.lit(True))
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    error = (
+        F.when(F.col("_recorded").isNull(), F.lit("no response on record"))
+        .when(F.col("status").isNull(), F.lit("request failed: timed out"))
+        .when(~ok, F.concat(F.lit("HTTP "), F.col("status").cast("string")))
+    )
+    return requests.join(recorded, asked, "left").select(
+        "request_id", "run_id", "city", F.current_timestamp().alias("fetched_at"),
+        F.when(ok, F.col("body")).alias("body"), error.alias("error"),
     )
 
 

@@ -1,15 +1,16 @@
 """Writing the hourly observation store as plain Parquet.
 
-Plain Parquet has no transactions, so every rewrite here follows one rule:
-compute the new contents, write them to a fresh staging folder under the
-shared checkpoint folder, then replace the target from the staged copy.
-A failed job therefore never leaves a half-merged table, and re-running a
-step with the same input gives the same table.  One writer per store at a
-time is assumed.
+Plain Parquet has no transactions, so every rewrite first writes the new
+contents in full beside the table, and only then puts them in place.  After
+a crash the table is either the old or the new one, or the full copy is
+still there to finish the step from.  One writer per store at a time is
+assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,29 +125,74 @@ def remove_staged(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path(source), path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put a complete new version in place if ``replace_table`` stopped between its renames."""
+    if path_exists(spark, path):
+        return
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.next-*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(fs.globStatus(pattern) or [], key=lambda marker: marker.getModificationTime())
+    if found:
+        _rename(spark, found[-1].getPath().getParent().toString(), path)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``df`` via a staged copy."""
-    staged, folder = stage(spark, require_columns(conform(df)), "replace")
-    staged.write.mode("overwrite").parquet(path)
-    remove_staged(spark, folder)
+    """Replace the whole table at ``path`` with ``df``, which may be computed from it.
+
+    The new version is written beside the table and renamed into place.  The
+    old one stays at ``<path>.replaced-<id>`` for running readers; delete it
+    when none is left.
+    """
+    base, version = path.rstrip("/"), uuid.uuid4().hex[:12]
+    require_columns(conform(df)).write.parquet(f"{base}.next-{version}")
+    if path_exists(spark, base):
+        _rename(spark, base, f"{base}.replaced-{version}")
+    _rename(spark, f"{base}.next-{version}", base)
+
 
+def on_days_of(table: DataFrame, rows: DataFrame, day: str) -> DataFrame:
+    """The rows of ``table`` on the days that ``rows`` holds.
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, by: list[str]) -> None:
+    The first and last day become constant filters, so a table partitioned
+    by ``day`` is read only between them.
+    """
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    near = table.where(F.col(day).between(F.lit(first), F.lit(last)))
+    return near.join(rows.select(day).distinct(), day, "left_semi")
+
+
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, path: str, by: list[str], staging: str | None = None
+) -> None:
     """Overwrite only the partitions (folders of ``by`` values) that ``df`` has rows for.
 
     Uses dynamic partition overwrite (as a write option, so the session's
     setting is untouched): partitions absent from ``df`` are left untouched.
-    ``df`` is staged first so it may be computed from ``path``.
+    ``df`` is staged first so it may be computed from ``path``.  A caller
+    that repeats an interrupted step names the same ``staging`` folder: the
+    step then goes on from the full copy there, not from a half-written table.
     """
-    staged, folder = stage(spark, df, "partitions")
+    resumed = staging is not None and is_complete_table(spark, staging)
+    folder = staging or config.scratch_path(spark, "partitions")
+    if not resumed:
+        df.write.mode("overwrite").parquet(folder)
     (
-        staged.hint("rebalance", *by)
+        spark.read.schema(df.schema).parquet(folder)
+        .hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)
     )
-    remove_staged(spark, folder)
+    if not resumed:
+        remove_staged(spark, folder)
 
 
 def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
@@ -154,6 +200,27 @@ def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str) -> No
     replace_partitions(spark, require_columns(conform(df)), path, ["date"])
 
 
+def load_named(spark: SparkSession, batch: DataFrame, table: str) -> None:
+    """Append ``batch`` to the catalog table ``table``, created on the first load.
+
+    The name has two or three parts.  A later batch may add nullable columns,
+    which older rows read as null; any other change of columns fails before
+    anything is written.  A failed load adds no rows.
+    """
+    if len(table.split(".")) not in (2, 3):
+        raise ValueError(f"a table name needs two or three parts: {table}")
+    if spark.catalog.tableExists(table):
+        stored = spark.table(table).schema
+        added = check_schema_evolution(stored, batch.schema)
+        if added:
+            columns = ", ".join(f"`{n}` {batch.schema[n].dataType.simpleString()}" for n in added)
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({columns})")
+    else:
+        spark.createDataFrame([], batch.schema).write.format("parquet").saveAsTable(table)
+    columns = spark.table(table).columns
+    require_columns(batch.select(*columns)).write.insertInto(table)
+
+
 def is_complete_table(spark: SparkSession, path: str) -> bool:
     """True when a completed Spark write left its success marker at ``path``."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -165,7 +232,10 @@ __all__ = [
     "check_schema_evolution",
     "conform",
     "read_store",
+    "finish_replacement",
     "is_complete_table",
+    "load_named",
+    "on_days_of",
     "path_exists",
     "replace_date_partitions",
     "replace_partitions",

@@ -99,23 +99,21 @@ def apply_export_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out
             f"{paths['rejects']}/batch_id={batch_id}"
         )
         fresh = E.typed_lines(split).select(*DAILY_SCHEMA.fieldNames())
-        dates = fresh.select("date").distinct()
         # Dynamic partition overwrites leave no success marker, so test for the folder.
         if store.path_exists(spark, paths["daily"]):
-            existing = spark.read.schema(DAILY_SCHEMA).parquet(paths["daily"]).join(
-                dates, "date", "left_semi"
-            )
+            stored = spark.read.schema(DAILY_SCHEMA).parquet(paths["daily"])
+            existing = store.on_days_of(stored, fresh, "date")
             candidates = existing.unionByName(fresh)
         else:
             candidates = fresh
         kept = _latest_with_line(candidates, keys)
-        store.replace_partitions(spark, kept, paths["daily"], ["date"])
+        store.replace_partitions(
+            spark, kept, paths["daily"], ["date"], f"{out_root.rstrip('/')}/staged/batch_id={batch_id}"
+        )
 
         weeks = fresh.select(F.to_date(F.date_trunc("week", F.col("date"))).alias("_w")).distinct()
         week_days = weeks.select(F.explode(F.sequence("_w", F.date_add("_w", 6))).alias("date"))
-        daily = spark.read.schema(DAILY_SCHEMA).parquet(paths["daily"]).join(
-            week_days, "date", "left_semi"
-        )
+        daily = store.on_days_of(spark.read.schema(DAILY_SCHEMA).parquet(paths["daily"]), week_days, "date")
         store.replace_partitions(spark, monday_weekly_totals(daily), paths["weekly"], ["week_start"])
     finally:
         split.unpersist()
