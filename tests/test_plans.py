@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
+from tidemark.operators.payloads import payload_rejects
 from tidemark.plans import blend, channels, ingest, reports
 
 READ_ONLY_JOBS = [
@@ -57,10 +58,11 @@ def test_top_k_and_group_limit(spark):
 
 def test_dedupe_aggregates_before_the_shuffle(spark):
     text = plan(reports.dedupe_observations(spark, f"{data_dir()}/sf0.001"))
-    assert "partial_min(struct(" in text and "partial_max(struct(" in text
+    assert "partial_min(struct(" in text and text.count("Exchange hashpartitioning") == 1
     assert "Window" not in text
 
 
 def test_payloads_parsed_once(spark):
-    text = ingest.payload_rejects(spark, f"{data_dir()}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    rejects = payload_rejects(ingest.screened_payloads(spark, f"{data_dir()}/sf0.001"))
+    text = rejects._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("from_json") == 1
