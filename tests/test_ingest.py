@@ -146,6 +146,16 @@ def test_late_payloads_and_locations(spark, sf):
     assert_same_rows(spark_rows(J.validate_locations(spark, root)), bad)
 
 
+def _as_numbers(cells):
+    """Cells after the first four as numbers where they are, as 5.0 and 5.00 are the same cell."""
+    def value(cell):
+        try:
+            return json.loads(cell)
+        except (TypeError, ValueError):
+            return cell
+    return (*cells[:4], *map(value, cells[4:]))
+
+
 @pytest.mark.parametrize("sf", SFS)
 def test_flatten_and_transform_views(spark, sf):
     root = f"{data_dir()}/{sf}"
@@ -161,9 +171,7 @@ def test_flatten_and_transform_views(spark, sf):
                 for a in brute.ARRAYS]))
         for pos, row in brute.observations(body, city, runs[run_id][1], labels):
             rows.append((*row, rid, pos, run_id, runs[run_id][5]))
-    got_cells = [tuple(r) for r in J.flatten_hourly(spark, root).collect()]
-    assert len(got_cells) == len(cells)
-    assert {c[:4] for c in got_cells} == {c[:4] for c in cells}
+    assert_same_rows(map(_as_numbers, spark_rows(J.flatten_hourly(spark, root))), map(_as_numbers, cells))
     assert_same_rows(spark_rows(J.transform_observations(spark, root)), rows)
 
 

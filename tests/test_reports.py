@@ -35,3 +35,22 @@ def test_report_matches_sql(spark, sf, name, sql):
     df = getattr(J, name)(spark, root)
     expected = duck_rows(duck(root), sql, df.columns)
     assert_same_rows(spark_rows(df), expected)
+
+
+# Columns that each report is sorted by, and whether the largest come first.
+ORDERS = {
+    "daily_summary": [("city", False), ("date", True)],
+    "hourly_profile": [("city", False), ("hour_of_day", False)],
+    "wind_distribution": [("city", False), ("hour_count", True), ("wind_category", False)],
+    "wettest_days": [("total_rain_mm", True), ("city", False), ("date", False)],
+    "condition_counts": [("city", False), ("hour_count", True), ("weather_description", False)],
+}
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_report_order(spark, name):
+    rows = getattr(J, name)(spark, f"{data_dir()}/odd").collect()
+    expected = rows
+    for column, largest_first in reversed(ORDERS[name]):
+        expected = sorted(expected, key=lambda r: (r[column] is not None, r[column]), reverse=largest_first)
+    assert len(rows) > 1 and rows == expected

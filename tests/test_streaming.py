@@ -72,6 +72,31 @@ def test_incremental_ingest_is_independent_of_landing_order(spark, scratch):
     assert_same_rows(spark_rows(ingest.read_store(spark, store_path)), expected)
 
 
+def test_late_run_rows_and_an_interrupted_batch_lose_nothing(spark, scratch, monkeypatch):
+    root = f"{data_dir()}/sf0.001"
+    landing, store_path, rejects, ck = (_fresh(scratch, n) for n in ["land", "store", "rej", "ck"])
+    runs = ingest.read_table(spark, root, "run_requests")
+
+    def run(known_runs):
+        SW.start_incremental_ingest(
+            spark, SW.payload_stream(spark, landing, 1), known_runs, ingest.read_table(spark, root, "weather_codes"),
+            f"{root}/hourly_weather.parquet", store_path, rejects, ck).awaitTermination()
+
+    def stopped(*_):
+        raise RuntimeError("stopped before the merge")
+
+    _land(f"{root}/payloads.parquet", "fetched_at", landing, 2, 0, 1)
+    run(runs.where("run_id % 2 = 0"))
+    _land(f"{root}/payloads.parquet", "fetched_at", landing, 2, 1, 2)
+    monkeypatch.setattr(SW, "merge_hour_days", stopped)
+    with pytest.raises(Exception, match="stopped before the merge"):
+        run(runs)
+    monkeypatch.undo()
+    run(runs)
+    expected = spark_rows(store_jobs.merge_observations_upsert(spark, root))
+    assert_same_rows(spark_rows(ingest.read_store(spark, store_path)), expected)
+
+
 def test_incremental_ingest_without_new_payloads_keeps_deduplicated_start(spark, scratch):
     root = f"{data_dir()}/{SF}"
     landing, store_path, rejects, ck = (_fresh(scratch, n) for n in ["land", "store", "rej", "ck"])

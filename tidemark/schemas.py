@@ -46,6 +46,8 @@ OBSERVATION = _struct(*OBSERVATION_COLUMNS)
 OBSERVATION_NAMES = [n for n, _ in OBSERVATION_COLUMNS]
 # Columns that must never be null in the stored table.
 OBSERVATION_REQUIRED = ["timestamp", "city"]
+# Where an observation came from: its response, and its place in the arrays there.
+PROVENANCE = {"fetched_at": TS, "request_id": T.LongType(), "pos": T.IntegerType()}
 # The five measures taken from the payload's hourly arrays, with their source arrays.
 MEASURES = [
     ("temperature_c", "temperature_2m"),

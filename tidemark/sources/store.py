@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import config, schemas
+from tidemark.schemas import PROVENANCE
 from tidemark.sources.tables import read_store
 
 
@@ -200,6 +201,45 @@ def replace_date_partitions(spark: SparkSession, df: DataFrame, path: str) -> No
     replace_partitions(spark, require_columns(conform(df)), path, ["date"])
 
 
+# A store that upserts go to is partitioned by the UTC day of ``timestamp``,
+# part of the merge key, rather than by the stored ``date`` text: every version
+# of a (city, hour) then sits in the same folder even when a stored row's
+# ``date`` disagrees with its timestamp.  Rows that came from payloads keep
+# where they came from, so a later batch ranks them as a one-shot merge would,
+# whatever order the payloads landed in.
+HOUR_DAY = "hour_day"
+
+
+def with_hour_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(HOUR_DAY, F.date_format("timestamp", "yyyy-MM-dd"))
+
+
+def has_hour_days(spark: SparkSession, path: str) -> bool:
+    """True when the table at ``path`` is partitioned by the day of its hours."""
+    return HOUR_DAY in spark.read.parquet(path).columns
+
+
+def read_hour_days(spark: SparkSession, path: str) -> DataFrame:
+    """A store partitioned by hour day, with its provenance and day columns."""
+    columns = [*schemas.OBSERVATION_COLUMNS, *PROVENANCE.items(), (HOUR_DAY, T.StringType())]
+    return spark.read.schema(T.StructType([T.StructField(n, t) for n, t in columns])).parquet(path)
+
+
+def write_hour_days(
+    spark: SparkSession, rows: DataFrame, path: str, days_only: bool = False, staging: str | None = None
+) -> None:
+    """Build the store from ``rows``, or with ``days_only`` replace only the days they cover.
+
+    ``staging`` is as in ``replace_partitions``.
+    """
+    provenance = [F.col(c).cast(t).alias(c) for c, t in PROVENANCE.items()]
+    checked = with_hour_day(require_columns(conform(rows, provenance)))
+    if days_only:
+        replace_partitions(spark, checked, path, [HOUR_DAY], staging)
+    else:
+        checked.hint("rebalance", HOUR_DAY).write.mode("overwrite").partitionBy(HOUR_DAY).parquet(path)
+
+
 def load_named(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Append ``batch`` to the catalog table ``table``, created on the first load.
 
@@ -227,21 +267,26 @@ def is_complete_table(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = [
+    "HOUR_DAY",
     "SchemaChangeError",
     "append",
     "check_schema_evolution",
     "conform",
     "read_store",
     "finish_replacement",
+    "has_hour_days",
     "is_complete_table",
     "load_named",
     "on_days_of",
     "path_exists",
+    "read_hour_days",
     "replace_date_partitions",
     "replace_partitions",
     "remove_staged",
     "replace_table",
     "require_columns",
     "stage",
+    "with_hour_day",
+    "write_hour_days",
     "write_partitioned_by_date",
 ]
