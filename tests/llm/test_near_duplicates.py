@@ -9,7 +9,7 @@ import numpy as np
 
 from llm_rows import ODD, document, prose
 from tidemark.llm.components import components
-from tidemark.llm.near_duplicates import bag_signatures, drop_near_duplicates, duplicate_groups, overlap
+from tidemark.llm.near_duplicates import _linked, bag_signatures, drop_near_duplicates, duplicate_groups, overlap
 
 
 def bag(text):
@@ -58,6 +58,18 @@ def test_groups_match_every_pair(as_docs, rng):
     assert kept.count() == len(want) and kept.schema == as_docs(rows).schema
 
 
+def test_every_similar_pair_of_a_large_bucket_is_found(spark, rng):
+    # Pages on one template share about 0.7 with each other; each has one lightly edited copy.
+    template, pages = prose(rng, 250), []
+    for _ in range(20):
+        page = f"{template} {' '.join(str(rng.random())[2:9] for _ in range(50))}"
+        pages += [page, edited(rng, page, 2)]
+    packed = [(i, np.array(sorted(hash(x) & 0xFFFFFFFF for x in bag(t).elements()), "<u4").tobytes()) for i, t in enumerate(pages)]
+    members = spark.createDataFrame([(7, i, 0) for i in range(len(pages))], "bucket long, row long, first long")
+    linked = _linked(members, spark.createDataFrame(packed, "row long, shingles binary"), 0.8).collect()
+    assert {r["node"]: r["component"] for r in linked} == {i: i // 2 * 2 for i in range(len(pages))}
+
+
 def test_signatures_estimate_weighted_similarity():
     counts = np.array([[1, 3, 8, 2, 0, 5], [2, 3, 4, 0, 7, 5]])
     keys = np.arange(1, 7, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)

@@ -5,6 +5,7 @@ is the earliest point of a random process in which a shingle takes part in
 proportion to how often it occurs, so two documents agree in a component with a
 probability equal to their weighted Jaccard similarity.  Documents that agree in
 a whole band of components become candidates, and candidates are compared exactly.
+Where many texts meet in a band, their rarest shingles tell which pairs to compare.
 """
 
 from __future__ import annotations
@@ -153,36 +154,104 @@ def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return staged(both.select("a", "b", _similarity("a_shingles", "b_shingles").alias("similarity")), "compared")
 
 
-def _linked(members: DataFrame, shingles: DataFrame, threshold: float, rounds: int = 3) -> DataFrame:
+def _prefixes(texts: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each text: ``token``, ``row``, ``component``, ``size`` and ``rest``.
+
+    Two similar texts share so many shingles that, with all shingles in one order, the
+    first common one is early in both.  ``rest`` counts a text's shingles from this one
+    on.  Rare shingles come first, so that few texts meet.  The order follows a
+    histogram of hash ranges, which has the same size for any corpus.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 18, np.int64)
+        for batch in batches:
+            for one in batch.column("shingles"):
+                np.add.at(total, np.frombuffer(one.as_buffer(), "<u4") >> 14, 1)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["slot", "times"])
+
+    slots = texts.select("shingles").mapInArrow(counted, "slot bigint, times bigint").groupBy("slot").agg(F.sum("times").alias("times"))
+    table = slots.toPandas()
+    times = np.zeros(1 << 18, np.int64)
+    times[table["slot"].to_numpy(np.int64)] = table["times"].to_numpy(np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(times)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, component, one in zip(*(batch.column(c) for c in ("row", "component", "shingles")), strict=True):
+                values = np.frombuffer(one.as_buffer(), "<u4")
+                size = len(values)
+                nth = np.arange(size) - np.searchsorted(values, values)
+                first = np.argsort(shared.value[values >> 14], kind="stable")[: int(size - threshold * size + 1e-6) + 1]
+                token = values[first].astype(np.int64) << 32 | nth[first]
+                same = lambda x: pa.array(np.full(len(first), x, np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(token), same(row.as_py()), same(component.as_py()), same(size), pa.array(size - np.arange(len(first)))],
+                    names=["token", "row", "component", "size", "rest"],
+                )
+
+    return texts.select("row", "component", "shingles").mapInArrow(
+        cut, "token bigint, row bigint, component bigint, size bigint, rest bigint"
+    )
+
+
+def _unsettled_pairs(placed: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` from different components that may be similar, among texts of buckets with several.
+
+    No pair with ``threshold`` similarity is missing.
+    """
+    split = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # Both texts of a bucket of two have met already.
+    open_texts = placed.join(split.where("size > 2 and low <> high"), "bucket").select("row", "component").distinct()
+    tokens = staged(_prefixes(staged(shingles.join(open_texts, "row"), "unsettled"), threshold), "rare-shingles")
+    # One side of a pair lies outside the token's largest component, so a large group does not meet itself.
+    main = (
+        tokens.groupBy("token", "component").agg(F.count("*").alias("texts"))
+        .groupBy("token").agg(F.count("*").alias("components"), F.max(F.struct("texts", "component"))["component"].alias("main"))
+        .where("components > 1").drop("components")
+    )
+    meeting = staged(tokens.join(main, "token"), "meeting")
+    x, y = meeting.where("component <> main").alias("x"), meeting.alias("y")
+    # The most that both can share from this shingle on, against what the threshold asks for.
+    enough = F.least("x.rest", "y.rest") * (1 + threshold) >= (F.col("x.size") + F.col("y.size")) * threshold - 1e-6
+    return (
+        x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & enough)
+        .select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
+    )
+
+
+def _linked(members: DataFrame, shingles: DataFrame, threshold: float, rounds: int = 2) -> DataFrame:
     """Components of the texts in ``members`` (``bucket``, ``row``, ``first``) that similar pairs join.
 
     Every text is compared with the first of each of its buckets, so the pairs grow
     with the texts and not with their square.  In a bucket whose texts still lie in
     different components, another text becomes the one to compare with, for up to
-    ``rounds`` in all.  That covers every pair in buckets of up to ``rounds`` + 1 texts;
-    in larger ones a similar pair has further chances in the other bands it shares.
+    ``rounds`` in all.  Texts of buckets that are still split then meet by their
+    rarest shingles, which finds every similar pair that is left.
     """
     pairs = members.where("row <> first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct()
     tested = _compared(pairs, shingles)
-    for _ in range(rounds - 1):
+    for turn in range(rounds):
         linked = staged(components(tested.where(F.col("similarity") >= threshold).select("a", "b")), "linked")
         placed = staged(
             members.join(linked, members["row"] == linked["node"], "left")
             .select("bucket", "row", "first", F.coalesce("component", "row").alias("component")),
             "placed",
         )
-        # Texts outside the component of their bucket's first one, and one of them for all to meet.
-        centre = placed.where("row = first").select("bucket", F.col("component").alias("settled"))
-        outside = placed.join(centre, "bucket").where("component <> settled")
-        drawn = F.struct(F.xxhash64("bucket", "row").alias("draw"), "row", "component")
-        met = outside.groupBy("bucket").agg(F.min(drawn).alias("next"))
-        new = _compared(
-            placed.join(met, "bucket").where("component <> next.component")
-            .select(F.least("row", "next.row").alias("a"), F.greatest("row", "next.row").alias("b")).distinct()
-            .join(tested.select("a", "b"), ["a", "b"], "left_anti"),
-            shingles,
-        )
-        members = placed.select("bucket", "row", "first")
+        if turn == rounds - 1:
+            met = _unsettled_pairs(placed, shingles, threshold)
+        else:
+            # Texts outside the component of their bucket's first one, and one of them for all to meet.
+            centre = placed.where("row = first").select("bucket", F.col("component").alias("settled"))
+            outside = placed.join(centre, "bucket").where("component <> settled")
+            drawn = F.struct(F.xxhash64(F.lit(turn), "bucket", "row").alias("draw"), "row", "component")
+            chosen = outside.groupBy("bucket").agg(F.min(drawn).alias("next"))
+            met = (
+                placed.join(chosen, "bucket").where("component <> next.component")
+                .select(F.least("row", "next.row").alias("a"), F.greatest("row", "next.row").alias("b")).distinct()
+            )
+        new = _compared(met.join(tested.select("a", "b"), ["a", "b"], "left_anti"), shingles)
         tested = tested.unionByName(new)
     return staged(components(tested.where(F.col("similarity") >= threshold).select("a", "b")), "linked")
 
