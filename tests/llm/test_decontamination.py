@@ -48,6 +48,13 @@ def test_edited_passages_are_found_and_others_left(spark, as_docs, rng):
     assert kept.count() == len(rows) - len({i for i, _ in pairs}) and kept.schema == as_docs(rows).schema
 
 
+def test_capitals_of_every_script_are_no_edits():
+    items = ["là où l'été s'achève, l'âme rêve à des forêts éloignées", "быстрая лиса прыгает через ленивую собаку", "ο γρήγορος σκύλος τρέχει στους δρόμους της πόλης"]
+    texts = [f"İ Ⱥ {item.upper()} ü" for item in items]
+    found = PassageFinder([0, 1, 2], items).search([t.encode() for t in texts])
+    assert found == [[(n, 4, 4 + len(item), 0)] for n, item in enumerate(items)]
+
+
 def test_empty_tables(spark, as_docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(as_docs(ODD), nothing).count() == 0

@@ -27,6 +27,20 @@ _PLAIN[65:91] += 32
 _PLAIN[9:14] = 32
 
 
+def lowered(text: bytes) -> bytes:
+    """A UTF-8 text with the letters of every script in lower case, one character for one.
+
+    ASCII letters may stay as they are.  Both small sigmas become the same one.
+    """
+    if text.isascii():
+        return text
+    plain = text.decode()
+    small = plain.lower()
+    if len(small) != len(plain):
+        small = "".join(low if len(low := c.lower()) == 1 else c for c in plain)
+    return small.replace("ς", "σ").encode()
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """The substring of eight bytes at each place, as one number; none for fewer than eight."""
     grams = data.astype(np.uint64)
@@ -73,7 +87,7 @@ class PassageFinder:
     edits: float = 0.1
 
     def __post_init__(self) -> None:
-        self.items = [_PLAIN[np.frombuffer(p.encode(), np.uint8)] for p in self.passages]
+        self.items = [_PLAIN[np.frombuffer(lowered(p.encode()), np.uint8)] for p in self.passages]
         sizes = np.array([len(x) for x in self.items], np.int64)
         self.budget = np.minimum((sizes * self.edits).astype(np.int64), (sizes - Q) // Q)
         self.needed = sizes - Q + 1 - self.budget * Q
@@ -122,7 +136,7 @@ class PassageFinder:
     def search(self, texts: list[bytes], at_once: int = 1 << 21) -> list[list[tuple[int, int, int, int]]]:
         """For each UTF-8 text its passages: item id, start and end in characters, and edits."""
         found: list[list[tuple[int, int, int, int]]] = []
-        begin = 0
+        texts, begin = [lowered(t) for t in texts], 0
         while begin < len(texts):
             end, size = begin + 1, len(texts[begin])
             while end < len(texts) and size + len(texts[end]) <= at_once:
