@@ -28,6 +28,15 @@ def test_rules_and_propagation(spark):
     assert judge_pages(table.limit(0)).count() == 0
 
 
+def test_hosts_are_blocked_however_many_link_to_the_same_place(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/x">x</a>' for h in hosts)
+    pages = [("http://few.net/", ""), ("http://many.net/", "")]
+    pages += [(f"http://a{i}.info/", link("few.net")) for i in range(5)] + [(f"http://b{i}.info/", link("many.net")) for i in range(500)]
+    pages += [("http://list.info/", link("many.net", *(f"c{i}.info" for i in range(30))))]
+    got = judge_pages(spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()
+    assert {r["host"] for r in got if r["verdict"] == "allow"} == {"list.info"}
+
+
 def test_scores_match_a_plain_iteration(spark):
     links = [("a", "b", 1), ("a", "c", 3), ("b", "c", 1), ("c", "a", 2), ("d", "a", 1)]
     seeds = {"trust": {"a": 1.0}, "distrust": {"c": 1.0}}

@@ -2,7 +2,9 @@
 
 Trust spreads from well-known good hosts to the hosts they link to.  Distrust
 spreads backwards, from blocked hosts to those that link to them.  Both are
-personalised PageRanks over the host graph.
+personalised PageRanks over the host graph.  As a blocked host shares its distrust out
+among all that link to it, verdicts use blame instead: it runs the same way, but counts
+by the share of a host's own links, however many others link to the same place.
 """
 
 from __future__ import annotations
@@ -68,20 +70,27 @@ def host_links(pages: DataFrame, host: Column, html_col: str = "html") -> DataFr
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after ``rounds`` steps.
+    """``host``, ``trust``, ``distrust`` and ``blame`` after ``rounds`` steps.
 
     ``seeds`` has ``host``, ``kind`` ('trust' or 'distrust') and ``mass``.  Trust follows the
     links and distrust runs against them; each host passes its score on in
-    proportion to its links.  Hosts that neither reaches are left out.
+    proportion to its links.  Blame starts like distrust, and each host takes over that
+    of the hosts it links to in proportion to its links.  Hosts that none reaches are left out.
     """
     ways = links.select(F.lit("trust").alias("kind"), "source", "target", "links").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
     )
     total = ways.groupBy("kind", "source").agg(F.sum("links").alias("total"))
+    parts = ways.join(total, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("part"))
+    # A link's part in its source's links serves trust one way and blame the other.
+    way = lambda kind, host, target: F.struct(F.lit(kind).alias("kind"), F.col(host).alias("host"), F.col(target).alias("target"))
+    both = F.array(way("trust", "source", "target"), way("blame", "target", "source"))
     edges = staged(
-        ways.join(total, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("links") / F.col("total")).alias("part")),
+        parts.select(F.explode(F.when(F.col("kind") == "trust", both).otherwise(F.array(way("distrust", "source", "target")))).alias("way"), "part")
+        .select("way.*", "part"),
         "host-links",
     )
+    seeds = seeds.select("kind", "host", "mass").unionByName(seeds.where("kind = 'distrust'").select(F.lit("blame").alias("kind"), "host", "mass"))
     start = seeds.select("kind", "host", (F.col("mass") * (1 - damping)).alias("score"))
     scores = seeds.select("kind", "host", F.col("mass").alias("score"))
     for _ in range(rounds):
@@ -90,7 +99,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
         )
         scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return scores.groupBy("host").agg(of("trust"), of("distrust"))
+    return scores.groupBy("host").agg(of("trust"), of("distrust"), of("blame"))
 
 
 def judge_pages(
@@ -99,7 +108,7 @@ def judge_pages(
 ) -> DataFrame:
     """``id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of each page.
 
-    A rule decides first.  Otherwise a host is blocked if its distrust reaches
+    A rule decides first.  Otherwise a host is blocked if its blame reaches
     ``threshold`` and exceeds its trust.  A host seeds trust or distrust if rules
     allow or block more than half of its pages.  Pages without a host are allowed
     unless a rule says otherwise.  Repeated rows each get their own result.
@@ -117,7 +126,7 @@ def judge_pages(
         "host-seeds",
     )
     scores = staged(propagate(host_links(pages, host, html_col), seeds), "host-scores")
-    blocked = (F.col("distrust") >= threshold) & (F.col("distrust") > F.col("trust"))
+    blocked = (F.col("blame") >= threshold) & (F.col("blame") > F.col("trust"))
     return judged.join(scores, "host", "left").select(
         "id", "host", "path", "rule",
         F.coalesce(said, F.when(blocked, "block"), F.lit("allow")).alias("verdict"),
