@@ -25,13 +25,19 @@ START, INSIDE = 0, 1
 class PieceCounter:
     """Greedy word-piece counts for a vocabulary of word starts and continuations.
 
-    A word that cannot be cut into entries counts as one unknown piece.
+    An empty start stands for the bare word mark: a piece of its own, before a word that
+    no other start fits.  With ``in_bytes``, a character outside the vocabulary counts as
+    its UTF-8 bytes; without, a word that cannot be cut into entries is one unknown piece.
     """
 
-    def __init__(self, starts: Iterable[str], continuations: Iterable[str], remember: int = 300_000):
+    def __init__(self, starts: Iterable[str], continuations: Iterable[str], in_bytes: bool = False, remember: int = 300_000):
         self.next: list[dict[str, int]] = [{}, {}]
-        entries = set()
-        for root, pieces in ((START, starts), (INSIDE, continuations)):
+        self.in_bytes = in_bytes
+        starts, continuations = set(starts), set(continuations)
+        # How many pieces each character makes that is no continuation itself.
+        spelled = {c: len(c.encode()) for p in starts | continuations for c in p if c not in continuations} if in_bytes else {}
+        entries = {}
+        for root, pieces in ((START, starts), (INSIDE, continuations | spelled.keys())):
             for piece in pieces:
                 state = root
                 for char in piece:
@@ -40,14 +46,16 @@ class PieceCounter:
                         self.next.append({})
                     state = self.next[state][char]
                 if piece:
-                    entries.add(state)
+                    entries[state] = spelled.get(piece, 1) if root == INSIDE else 1
         self.fail: list[int | None] = [None] * len(self.next)
         self.popped = [0] * len(self.next)
+        if "" in starts or in_bytes:
+            self.fail[START], self.popped[START] = INSIDE, 1 if "" in starts else len("▁".encode())
         waiting = deque((root, char, state) for root in (START, INSIDE) for char, state in self.next[root].items())
         while waiting:
             parent, char, state = waiting.popleft()
             if state in entries:
-                self.fail[state], self.popped[state] = INSIDE, 1
+                self.fail[state], self.popped[state] = INSIDE, entries[state]
             else:
                 rest, taken = self.fail[parent], self.popped[parent]
                 while rest is not None and char not in self.next[rest]:
@@ -67,10 +75,15 @@ class PieceCounter:
         for char in word:
             while char not in self.next[state]:
                 if self.fail[state] is None:
-                    return 1
+                    break
                 count += self.popped[state]
                 state = self.fail[state]
-            state = self.next[state][char]
+            if char in self.next[state]:
+                state = self.next[state][char]
+            elif self.in_bytes:
+                count += len(char.encode())
+            else:
+                return 1
         while state != INSIDE:
             if self.fail[state] is None:
                 return 1
@@ -92,21 +105,23 @@ class PieceCounter:
         return len(words), total
 
 
-def read_vocabulary(path: str) -> tuple[list[str], list[str]]:
-    """Word starts and continuations of a SentencePiece model file."""
+def read_vocabulary(path: str) -> tuple[list[str], list[str], bool]:
+    """Word starts and continuations of a SentencePiece model file, and whether it has pieces for bytes."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not special(i)]
-    return [p[1:] for p in pieces if p[0] == "▁"], [p for p in pieces if p[0] != "▁"]
+    in_bytes = any(model.is_byte(i) for i in range(model.get_piece_size()))
+    return [p[1:] for p in pieces if p[0] == "▁"], [p for p in pieces if p[0] != "▁"], in_bytes
 
 
 def count_pieces(
-    docs: DataFrame, vocabulary: tuple[list[str], list[str]], id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, vocabulary: tuple, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id``, ``n_words`` and ``n_tokens`` of each document.
 
+    ``vocabulary`` holds word starts, continuations and, if given, whether there are pieces for bytes.
     Null and empty texts have none of either.  Repeated rows each get their own
     result.  Other columns are ignored.
     """
