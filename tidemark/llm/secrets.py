@@ -1,7 +1,7 @@
 """Find credentials in a corpus and tell live ones from widely copied examples.
 
-A key that many owners publish is a documentation example; a random-looking key
-that only one or two owners have is probably in use.  Candidates are found by
+A key that many owners publish, or that is copied into many repositories, is a
+documentation example; one with letters and digits that few have is probably in use.  Candidates are found by
 pattern in each text, their hashes are counted by distinct owner and repository
 over the whole corpus, and the counts are joined back to every place found.
 """
@@ -50,7 +50,7 @@ def _found(text: Column, kind: str, pattern: str, group: int) -> Column:
             lambda v: F.struct(
                 F.length(v).alias("size"),
                 F.sha2(v, 256).alias("hash"),
-                (mixed(v) & (F.length(v) >= 16)).alias("random"),
+                mixed(v).alias("random"),
                 (mixed(v) & v.rlike("[A-Z]") & v.rlike("[a-z]")).alias("cased"),
             ),
         ).alias("values"),
@@ -64,14 +64,15 @@ def find_secrets(
     owner_col: str = "source",
     repo_col: str = "doc_id",
     example_owners: int = 3,
+    example_repos: int = 10,
 ) -> DataFrame:
     """One row per document: ``id``, and ``spans`` sorted by start, then kind.
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``order`` and
     ``kind``, ``value_size`` (the value is the span's last code points),
     ``owners`` and ``repos`` (distinct ones that hold this value) and ``live``:
-    random-looking and held by fewer than ``example_owners`` owners.  Spans of
-    kind ``key`` are kept only when live.
+    with letters and digits, and held by fewer than ``example_owners`` owners and
+    fewer than ``example_repos`` repositories.  Spans of kind ``key`` are kept only when live.
 
     Null and empty texts have no spans.  Null owners count as one owner.
     Repeated rows each get their own result.  Other columns are ignored.
@@ -119,7 +120,7 @@ def find_secrets(
     )
     spans = (
         places.join(spread, "hash")
-        .withColumn("live", F.col("random") & (F.col("owners") < example_owners))
+        .withColumn("live", F.col("random") & (F.col("owners") < example_owners) & (F.col("repos") < example_repos))
         .where((F.col("kind") != "key") | F.col("live"))
         .groupBy("row")
         .agg(
@@ -138,7 +139,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """The same documents with the value of every live credential replaced by a mask.
 
     Only texts with a candidate are staged and joined; all others pass through.
-    Examples that many owners copy stay.  A column ``n_chars`` follows the new text.
+    Widely copied examples stay.  A column ``n_chars`` follows the new text.
     """
     suspect = F.coalesce(F.col(text_col).rlike(SUSPECT), F.lit(False))
     packed = staged(
