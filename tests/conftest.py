@@ -1,7 +1,4 @@
-"""Shared fixtures: one local Spark session and the test tables folder.
-
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session and its scratch folder."""
 
 from __future__ import annotations
 
@@ -12,14 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_dir(), sf)
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="tidemark-test-")

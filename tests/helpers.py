@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -15,6 +16,11 @@ TABLES = [
 ]
 
 
+def data_dir() -> str:
+    """The folder holding the table sets sf0.001, sf0.01, sf0.1 and odd."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(root: str):
     """A DuckDB connection with one view per table of ``root``, times in UTC."""
     con = duckdb.connect()

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import duck
 from tidemark.plans import reports as J
 

@@ -8,7 +8,7 @@ import statistics
 import pytest
 
 import brute_channels as B
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows, duck, spark_rows
 from tidemark.plans import blend as J
 from tidemark.plans.reports import DEDUPE_OBSERVATIONS_SQL

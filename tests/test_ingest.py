@@ -8,7 +8,7 @@ import json
 import pytest
 
 import brute
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows, duck, spark_rows
 from tidemark.plans import ingest as J
 

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows, spark_rows
 from test_fixtures import API_NAMES, HOURS, body, observations
 from tidemark.operators import reports as R

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from tidemark.operators.payloads import payload_rejects
 from tidemark.plans import blend, channels, ingest, reports
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows, duck, duck_rows, spark_rows
 from tidemark.plans import reports as J
 

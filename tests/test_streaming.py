@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import pytest
 import pyarrow.parquet as pq
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import assert_same_rows, spark_rows
 from tidemark.plans import channels, ingest, streams
 from tidemark.plans import store as store_jobs

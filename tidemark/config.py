@@ -50,12 +50,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    The setting must be present: a job never falls back to a machine-local
-    temporary folder, because executors on other hosts could not see it.
+    A cluster must name one, because executors on other hosts see no folder of
+    this machine.  A session on this machine alone may leave it out, and then
+    works beside its warehouse.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not root:
-        # Unset: use a folder inside the warehouse, which the cluster shares.
         root = f"{warehouse_root(spark)}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -79,3 +81,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def output_path(spark: SparkSession, name: str) -> str:
     """A new output folder under the warehouse."""
     return fresh_path(warehouse_root(spark), name)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder of this run when the session's JVM ends.
+
+    For folders that a returned DataFrame still reads.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)

@@ -7,7 +7,10 @@ from tidemark.functions.numbers import (
     exact_sum,
     half_even_2dp,
     is_decimal_text,
+    mean_of_totals,
     rounded_share_pct,
+    stored_total,
+    sum_of_totals,
     weather_code_value,
 )
 from tidemark.functions.text import csv_fields, trim_space
@@ -28,9 +31,12 @@ __all__ = [
     "exact_sum",
     "half_even_2dp",
     "is_decimal_text",
+    "mean_of_totals",
     "parse_hour_text",
     "rain_flag",
     "rounded_share_pct",
+    "stored_total",
+    "sum_of_totals",
     "trim_space",
     "weather_code_value",
     "wind_category",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Text that reads as a decimal number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.  NaN, Infinity, hex and
 # suffixed forms such as "1d" are not numbers here.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_decimal_text(c: Column) -> Column:
@@ -63,8 +63,8 @@ def _round_ratio(num: Column, den: Column, digits: int) -> Column:
 
 
 def _rounded(exact: Column, x: Column, plain: Column, digits: int) -> Column:
-    """Round ``exact``, or ``plain`` where a value of ``x`` is too large for a decimal."""
-    fits = F.count(x) == F.count(x.try_cast(_EXACT))
+    """Round ``exact``, or ``plain`` where a value of ``x`` or their sum is too large for a decimal."""
+    fits = (F.count(x) == F.count(x.try_cast(_EXACT))) & exact.isNotNull()
     return F.when(fits, F.round(exact, digits).cast("double")).otherwise(F.round(plain, digits))
 
 
@@ -73,7 +73,7 @@ def exact_mean(x: Column, digits: int) -> Column:
 
     Null when every input is null.
     """
-    total = F.sum(x.try_cast(_EXACT))
+    total = F.try_sum(x.try_cast(_EXACT))
     return F.when(F.count(x) > 0, _rounded(F.try_divide(total, F.count(x)), x, F.avg(x), digits))
 
 
@@ -82,7 +82,42 @@ def exact_sum(x: Column, digits: int) -> Column:
 
     Null when every input is null.
     """
-    return _rounded(F.sum(x.try_cast(_EXACT)), x, F.sum(x), digits)
+    return _rounded(F.try_sum(x.try_cast(_EXACT)), x, F.sum(x), digits)
+
+
+def stored_total(x: Column) -> Column:
+    """Aggregate: what ``exact_mean`` and ``exact_sum`` need of ``x``, to be stored and added up later.
+
+    ``exact`` is null where a value or the sum is too large for a decimal.
+    """
+    exact, n = F.try_sum(x.try_cast(_EXACT)), F.count(x)
+    complete = n == F.count(x.try_cast(_EXACT))
+    zero = F.lit(0).cast(_EXACT)
+    return F.struct(
+        F.when(complete, F.when(n > 0, exact).otherwise(zero)).alias("exact"),
+        F.coalesce(F.sum(x), F.lit(0.0)).alias("plain"),
+        n.alias("n"),
+    )
+
+
+def _rounded_parts(part: Column, digits: int, mean: bool) -> Column:
+    n, exact = F.sum(part["n"]), F.try_sum(part["exact"])
+    complete = (F.count(part["exact"]) == F.count(part["n"])) & exact.isNotNull()
+    plain = F.sum(part["plain"])
+    if mean:
+        exact, plain = F.try_divide(exact, n), F.try_divide(plain, n)
+    rounded = F.when(complete, F.round(exact, digits).cast("double")).otherwise(F.round(plain, digits))
+    return F.when(n > 0, rounded)
+
+
+def mean_of_totals(part: Column, digits: int) -> Column:
+    """Aggregate over ``stored_total`` values: equals ``exact_mean`` over all their rows."""
+    return _rounded_parts(part, digits, mean=True)
+
+
+def sum_of_totals(part: Column, digits: int) -> Column:
+    """Aggregate over ``stored_total`` values: equals ``exact_sum`` over all their rows."""
+    return _rounded_parts(part, digits, mean=False)
 
 
 def rounded_share_pct(part: Column, whole: Column, digits: int = 1) -> Column:

@@ -19,9 +19,9 @@ from tidemark import schemas
 from tidemark.functions import csv_fields
 
 FIELD_COUNT = 1 + len(schemas.EXPORT_MEASURES)
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COUNT_TEXT = r"^[0-9]+$"
-SPEND_TEXT = r"^[0-9]+(\.[0-9]{1,2})?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COUNT_TEXT = r"^[0-9]+\z"
+SPEND_TEXT = r"^[0-9]+(\.[0-9]{1,2})?\z"
 EXPORT_REASONS = ["field_count", "bad_date", "bad_number"]
 
 

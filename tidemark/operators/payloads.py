@@ -53,6 +53,15 @@ FLAGS = ["true", "false"]
 QUOTED_FLAG = r'"weathercode"\s*:\s*\[[^\]]*"(true|false)"'
 
 
+def _listed(end: str) -> Column:
+    """The body as first element of a list that ``end`` closes.
+
+    Text after the body, even a bracket that closes the list early, leaves
+    ``end`` somewhere else than in second place.
+    """
+    return F.concat(F.lit("["), F.col("body"), F.lit(f",{end}]"))
+
+
 def _hourly(name: str) -> Column:
     return F.col(f"{_PARSED}.hourly").getField(name)
 
@@ -72,8 +81,9 @@ def _reason_when_unparsed() -> Column:
             for a in schemas.HOURLY_ARRAYS
         ],
     )
+    second = F.try_variant_get(F.try_parse_json(_listed('"end"')), "$[1]", "string")
     return (
-        F.when(F.try_parse_json(body).isNull(), F.lit("invalid_json"))
+        F.when(~F.equal_null(second, F.lit("end")), F.lit("invalid_json"))
         .when(F.json_object_keys(hourly_text).isNull(), F.lit("missing_hourly"))
         .when(not_array, F.lit("missing_array"))
         .otherwise(F.lit("invalid_json"))
@@ -112,10 +122,8 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     The parsed body stays in the hidden ``_parsed`` column for
     ``explode_hours``; persist the result when it feeds several outputs.
     """
-    # Read as the only element of a list, a body followed by more text fails
-    # to parse, and one followed by a second document gives two elements.
     parsed = F.from_json(
-        F.concat(F.lit("["), F.col("body"), F.lit("]")),
+        _listed('{"_end": "here"}'),
         ArrayType(schemas.PAYLOAD_BODY),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
@@ -130,7 +138,8 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     # from_json call into every expression (and pushed-down filter) that
     # reads the parsed body: each body is parsed exactly once.
     parsed_once = payloads.select("*", F.explode(F.array(parsed)).alias(_PARSED))
-    only = F.when(F.size(_PARSED) == 1, F.get(F.col(_PARSED), F.lit(0)))
+    single = (F.size(_PARSED) == 2) & F.get(F.col(_PARSED), F.lit(1)).getField("_end").isNotNull()
+    only = F.when(single, F.get(F.col(_PARSED), F.lit(0)))
     return parsed_once.withColumn(_PARSED, only).withColumn("reason", reason)
 
 
@@ -145,9 +154,12 @@ def accepted_payloads(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNull())
 
 
-def explode_hours(accepted: DataFrame, keep: list[str]) -> DataFrame:
+def explode_hours(payloads: DataFrame, keep: list[str], keep_empty: bool = False) -> DataFrame:
     """One row per array position of each accepted payload.
 
+    With ``keep_empty``, a payload that was set aside or holds no hours gives
+    one row without a position.
+
     Adds ``pos`` (0-based), the seven raw cells as text (``_time``,
     ``_temperature_2m``, ...), and the body's coordinates and elevation as
     text (``_lat``, ``_lon``, ``_elev``); ``keep`` columns of the payload row
@@ -159,10 +171,11 @@ def explode_hours(accepted: DataFrame, keep: list[str]) -> DataFrame:
         F.col(f"{_PARSED}.longitude").alias("_lon"),
         F.col(f"{_PARSED}.elevation").alias("_elev"),
     ]
-    wide = accepted.select(*keep, *coords, *arrays)
-    zipped = F.arrays_zip(*[F.col(a) for a in schemas.HOURLY_ARRAYS])
+    wide = payloads.select(*keep, *coords, *arrays, F.col("reason").isNull().alias("_accepted"))
+    zipped = F.when(F.col("_accepted"), F.arrays_zip(*[F.col(a) for a in schemas.HOURLY_ARRAYS]))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return wide.select(
-        *keep, "_lat", "_lon", "_elev", F.posexplode(zipped).alias("pos", "cell")
+        *keep, "_lat", "_lon", "_elev", explode(zipped).alias("pos", "cell")
     ).select(
         *keep,
         "_lat",

@@ -271,6 +271,32 @@ def run_summary(runs: DataFrame, locations: DataFrame, screened: DataFrame) -> D
     )
 
 
+def load_receipts(ledger: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each run's load received, set aside, dropped and stored.
+
+    ``ledger`` holds one row per array position of a payload, and one for a
+    payload without any.  One partial aggregation counts it, so a run with
+    many payloads is combined inside each task first.
+    """
+    payload = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    kept = F.col("timestamp").isNotNull()
+    nulls = sum(F.col(name).isNull().cast("bigint") for name, _ in schemas.MEASURES)
+    counts = {
+        "payloads_received": F.count_if(payload),
+        "payloads_rejected": F.count_if(payload & F.col("reason").isNotNull()),
+        "hours_received": F.count("pos"),
+        "hours_dropped": F.count_if(F.col("pos").isNotNull() & ~kept),
+        "rows_written": F.count_if(kept),
+        "null_values": F.sum(F.when(kept, nulls)),
+    }
+    per_run = ledger.groupBy("run_id").agg(*[c.alias(name) for name, c in counts.items()])
+    per_run = runs.select("run_id", "run_date", "dry_run").join(per_run, "run_id", "left")
+    zero = F.lit(0).cast("bigint")
+    shown = {name: F.coalesce(F.col(name), zero) for name in counts}
+    shown["rows_written"] = F.when(F.col("dry_run"), zero).otherwise(shown["rows_written"])
+    return per_run.select("run_id", "run_date", "dry_run", *[c.alias(name) for name, c in shown.items()])
+
+
 def run_status(ok: str = "payloads_ok", failed: str = "payloads_failed") -> Column:
     """failed when nothing succeeded, partial when something failed, else ok."""
     return (

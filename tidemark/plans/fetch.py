@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import config, schemas
-from tidemark.operators import payloads as P
 from tidemark.operators import runs as R
 from tidemark.plans import ingest
 from tidemark.sources import store
@@ -82,19 +81,18 @@ def fetch_and_load(
     store_path: str,
     quarantine_path: str,
 ) -> DataFrame:
-    """Fetch, land, screen and load ``runs``; returns this call's landed payloads.
+    """Fetch, land, screen and load ``runs``; returns the load's ledger.
 
     Dry runs are fetched and screened but add nothing to the store.  When no
     other run gets an accepted answer, the load fails and writes nothing.
     """
     landed = fetch_and_land(planned_requests(runs, locations), service, landing_path)
-    ingest.load_payloads(landed, runs, weather_codes, store_path, quarantine_path)
-    return landed
+    return ingest.load_payloads(landed, runs, weather_codes, store_path, quarantine_path)
 
 
-def _loaded(landed: DataFrame, runs: DataFrame, weather_codes: DataFrame) -> DataFrame:
-    """The rows that a load of ``landed`` appends."""
-    return store.conform(ingest.loadable_rows(P.screen_payloads(landed), runs, weather_codes))
+def _loaded(ledger: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that a load appended, as the store holds them."""
+    return store.conform(ingest.ledger_rows(ledger, runs))
 
 
 # ----------------------------------------------------------------------------
@@ -119,7 +117,7 @@ def fetch_and_ingest_weather(
     """The whole scheduled run of ``run_requests``; returns the rows it appended to the store."""
     config.use_utc(spark)
     runs, codes = read_table(spark, root, "run_requests"), read_table(spark, root, "weather_codes")
-    landed = fetch_and_load(
+    ledger = fetch_and_load(
         runs,
         read_table(spark, root, "locations"),
         codes,
@@ -128,7 +126,7 @@ def fetch_and_ingest_weather(
         store_path or config.output_path(spark, "hourly_weather"),
         config.output_path(spark, "payload_rejects"),
     )
-    return _loaded(landed, runs, codes)
+    return _loaded(ledger, runs)
 
 
 def run_for_cities(
@@ -145,8 +143,9 @@ def run_for_cities(
     """Run for a comma-separated city list; returns the rows appended to the store.
 
     Without dates, the seven days to ``run_date`` are loaded.  Entries that
-    match no location and cities that failed are logged as warnings.  A dry
-    run writes nothing to the store and returns the rows it would have added.
+    match no location and cities that failed are logged as warnings.  A run
+    fails if no city got an accepted answer.  A dry run returns the rows it
+    would have added and stores nothing; what it fetched goes with the session.
     """
     config.use_utc(spark)
     locations, codes = read_table(spark, root, "locations"), read_table(spark, root, "weather_codes")
@@ -155,17 +154,22 @@ def run_for_cities(
     # Both reports hold at most one row per entry of the argument.
     for row in R.unknown_cities(runs, locations).collect():
         log.warning("no location is named %r", row.entry)
+    if dry_run:
+        landing = config.scratch_path(spark, "payloads")
+        config.delete_at_exit(spark, landing)
+        store_path = quarantine_path = None
+    else:
+        landing = config.output_path(spark, "payloads")
+        store_path = store_path or config.output_path(spark, "hourly_weather")
+        quarantine_path = config.output_path(spark, "payload_rejects")
     service = service or configured_service(spark, root)
-    landed = fetch_and_land(planned_requests(runs, locations), service, config.output_path(spark, "payloads"))
-    for row in P.payload_rejects(P.screen_payloads(landed)).collect():
+    ledger = fetch_and_load(runs, locations, codes, service, landing, store_path, quarantine_path)
+    for row in ingest.ledger_rejects(ledger).collect():
         log.warning("%s failed: %s", row.city, row.error or row.reason)
-    if not dry_run:
-        ingest.load_payloads(
-            landed, runs, codes,
-            store_path or config.output_path(spark, "hourly_weather"),
-            config.output_path(spark, "payload_rejects"),
-        )
-    return _loaded(landed, runs, codes)
+    rows = _loaded(ledger, runs)
+    loaded = ledger.where("reason is null").agg(F.count("timestamp"), F.count_distinct("request_id")).first()
+    log.info("%d rows of %d cities", *loaded)
+    return rows
 
 
 def retry_failed_cities(
@@ -191,10 +195,10 @@ def retry_failed_cities(
         config.output_path(spark, "payloads"),
     )
     retried = runs.withColumn("run_date", F.lit(retry_date))
-    ingest.load_payloads(
+    ledger = ingest.load_payloads(
         landed, retried, codes,
         store_path or config.output_path(spark, "hourly_weather"),
         quarantine_path or config.output_path(spark, "payload_rejects"),
         allow_empty=True,
     )
-    return _loaded(landed, retried, codes)
+    return _loaded(ledger, retried)

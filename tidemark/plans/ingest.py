@@ -8,18 +8,21 @@ rows, and append the rows of non-dry runs to the observation store.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark import config, schemas
-from tidemark.functions import coerce_number
+from tidemark.functions import coerce_number, parse_hour_text
 from tidemark.operators import payloads as P
 from tidemark.operators import runs as R
 from tidemark.sources import store
 from tidemark.sources.tables import read_store, read_table
 
+log = logging.getLogger(__name__)
+
 # Rows a dry run shows instead of loading.
 PREVIEW_ROWS = 10
 
@@ -74,32 +77,66 @@ def load_batch_with_elevation(spark: SparkSession, root: str) -> DataFrame:
     return P.observation_columns(rows.where(~F.col("dry_run")), ["elevation_m"])
 
 
+def load_ledger(payloads: DataFrame, weather_codes: DataFrame) -> DataFrame:
+    """Typed rows of every landed payload: one per array position, whether its run is known or not.
+
+    A payload that was set aside, or holds no hours, gives one row without
+    ``pos``.  A position whose time is unreadable has no ``timestamp``.
+    """
+    keep = ["run_id", "request_id", "fetched_at", "city", "reason", "error"]
+    cells = P.explode_hours(P.screen_payloads(payloads), keep, keep_empty=True)
+    timed = cells.withColumn("timestamp", parse_hour_text(F.col("_time")))
+    rows = P.to_observations(timed, weather_codes, F.lit(None).cast("string"))
+    return P.observation_columns(rows, [c for c in CARRY if c != "dry_run"] + ["reason", "error"])
+
+
+def ledger_rejects(ledger: DataFrame) -> DataFrame:
+    """The payloads of ``ledger`` that were set aside, with their reason."""
+    return P.payload_rejects(ledger)
+
+
+def ledger_rows(ledger: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of ``ledger`` that a load of the non-dry ``runs`` appends, with their provenance."""
+    live = runs.where(~F.col("dry_run")).select("run_id", F.col("run_date").alias("pipeline_run_date"), "dry_run")
+    kept = ledger.where(F.col("timestamp").isNotNull()).drop("pipeline_run_date")
+    return P.observation_columns(kept.join(live, "run_id"), CARRY)
+
+
 def load_payloads(
     payloads: DataFrame,
     runs: DataFrame,
     weather_codes: DataFrame,
-    store_path: str,
-    quarantine_path: str,
+    store_path: str | None,
+    quarantine_path: str | None,
     allow_empty: bool = False,
-) -> None:
+) -> DataFrame:
     """Append the accepted rows of non-dry runs to the store, and the rejects to the quarantine.
 
     When no payload of a non-dry run was accepted, nothing is written and
-    ``NoAcceptedPayloads`` is raised, unless ``allow_empty``.  The parsed
-    payloads are kept, without their raw bodies, because they feed the guard,
-    the quarantine and the load.
+    ``NoAcceptedPayloads`` is raised, unless ``allow_empty``.  Without paths,
+    nothing is stored either way.
+
+    Each body is parsed once, while its typed rows are written to the shared
+    scratch folder.  The guard, the quarantine, the store and the returned
+    ledger (see ``load_ledger``) all read those rows.  They go when the
+    session ends.
     """
     spark = payloads.sparkSession
-    screened = P.screen_payloads(payloads).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        live = screened.join(runs.where(~F.col("dry_run")).select("run_id"), "run_id", "left_semi")
-        if not allow_empty and live.where(F.col("reason").isNull()).isEmpty():
-            raise NoAcceptedPayloads("no payload of the runs being loaded was accepted")
-        store.append(spark, P.payload_rejects(screened), quarantine_path)
-        batch = store.require_columns(store.conform(loadable_rows(screened, runs, weather_codes)))
-        store.append(spark, batch, store_path)
-    finally:
-        screened.unpersist()
+    ledger, folder = store.stage(spark, load_ledger(payloads, weather_codes), "load")
+    config.delete_at_exit(spark, folder)
+    live = runs.where(~F.col("dry_run")).select("run_id")
+    accepted = ledger.where(F.col("reason").isNull()).join(live, "run_id", "left_semi")
+    if not allow_empty and accepted.isEmpty():
+        raise NoAcceptedPayloads("no payload of the runs being loaded was accepted")
+    if quarantine_path:
+        store.append(spark, ledger_rejects(ledger), quarantine_path)
+    if store_path:
+        # The counts come from the append itself, not from another pass over the rows.
+        loaded = Observation("loaded")
+        rows = store.require_columns(store.conform(ledger_rows(ledger, runs)))
+        store.append(spark, rows.observe(loaded, F.count("*").alias("rows"), F.max("date").alias("last")), store_path)
+        log.info("loaded %d rows, up to %s", loaded.get["rows"], loaded.get["last"])
+    return ledger
 
 
 def ingest_weather_run(
@@ -107,14 +144,14 @@ def ingest_weather_run(
     root: str,
     store_path: str,
     quarantine_path: str,
-) -> None:
-    """Load every run's landed payloads into the store at ``store_path``.
+) -> DataFrame:
+    """Load every run's landed payloads into the store at ``store_path``; returns the load's ledger.
 
     Rejected payloads (dry runs included) go to ``quarantine_path`` and never
     stop the load; a load without any accepted payload fails.
     """
     config.use_utc(spark)
-    load_payloads(
+    return load_payloads(
         read_table(spark, root, "payloads"),
         read_table(spark, root, "run_requests"),
         read_table(spark, root, "weather_codes"),
@@ -147,6 +184,22 @@ def ingest_weather_run_job(spark: SparkSession, root: str) -> DataFrame:
     return read_store(spark, target)
 
 
+def load_receipts(
+    spark: SparkSession, root: str, store_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """Load all landed payloads and account for it, one receipt per run.
+
+    A run that nothing landed for has counts of 0; a payload without a run is
+    neither loaded nor counted.
+    """
+    ledger = ingest_weather_run(
+        spark, root,
+        store_path or config.output_path(spark, "hourly_weather"),
+        quarantine_path or config.output_path(spark, "payload_rejects"),
+    )
+    return R.load_receipts(ledger, read_table(spark, root, "run_requests"))
+
+
 def city_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted payload: hours received, kept, and dropped for a bad time."""
     config.use_utc(spark)

@@ -82,6 +82,7 @@ PAYLOADS = _struct(
 # A landed weather response.  Array cells are read as text because they may
 # mix numbers, nulls and junk; one bad cell must not null the whole array.
 # Coordinates are text too, so that an odd value never fails the record.
+# ``_end`` marks the element that a parse puts behind the body.
 PAYLOAD_BODY = T.StructType(
     [
         T.StructField("latitude", S),
@@ -91,6 +92,7 @@ PAYLOAD_BODY = T.StructType(
             "hourly",
             T.StructType([T.StructField(a, T.ArrayType(S)) for a in HOURLY_ARRAYS]),
         ),
+        T.StructField("_end", S),
         T.StructField("_corrupt_record", S),
     ]
 )
