@@ -38,17 +38,26 @@ def test_hosts_are_blocked_however_many_link_to_the_same_place(spark):
 
 
 def test_scores_match_a_plain_iteration(spark):
+    # A chain of twelve links that leads to a blocked host, and a small circle.
     links = [("a", "b", 1), ("a", "c", 3), ("b", "c", 1), ("c", "a", 2), ("d", "a", 1)]
-    seeds = {"trust": {"a": 1.0}, "distrust": {"c": 1.0}}
+    links += [(f"h{i + 1}", f"h{i}", 1) for i in range(12)]
+    seeds = {"trust": {"a": 1.0}, "distrust": {"c": 1.0, "h0": 1.0}}
     rows = [(kind, h, m) for kind, by in seeds.items() for h, m in by.items()]
     got = propagate(spark.createDataFrame(links, "source string, target string, links long"),
-                    spark.createDataFrame(rows, "kind string, host string, mass double"), rounds=5)
-    for kind, start in seeds.items():
-        edges = links if kind == "trust" else [(b, a, n) for a, b, n in links]
-        score = dict(start)
-        for _ in range(5):
-            new = {h: 0.15 * m for h, m in start.items()}
-            for a, b, n in edges:
-                new[b] = new.get(b, 0) + 0.85 * score.get(a, 0) * n / sum(x[2] for x in edges if x[0] == a)
+                    spark.createDataFrame(rows, "kind string, host string, mass double"), tolerance=1e-6).collect()
+    share = {s: sum(n for a, _, n in links if a == s) for s, _, _ in links}, {t: sum(n for _, b, n in links if b == t) for _, t, _ in links}
+    for kind, seed, back, by_target in [
+        ("trust", "trust", False, False), ("credit", "trust", False, True),
+        ("distrust", "distrust", True, True), ("blame", "distrust", True, False),
+    ]:
+        score = {}
+        for _ in range(300):
+            new = {h: 0.15 * m for h, m in seeds[seed].items()}
+            for a, b, n in links:
+                part = n / (share[1][b] if by_target else share[0][a])
+                source, target = (b, a) if back else (a, b)
+                new[target] = new.get(target, 0) + 0.85 * score.get(source, 0) * part
             score = new
-        assert {r["host"]: r[kind] for r in got.collect() if r[kind]} == pytest.approx({h: s for h, s in score.items() if s})
+        assert {r["host"]: r[kind] for r in got if r[kind]} == pytest.approx({h: s for h, s in score.items() if s}, abs=1e-5)
+    blame = {r["host"]: r["blame"] for r in got}
+    assert [blame[f"h{i}"] for i in range(13)] == pytest.approx([0.15 * 0.85**i for i in range(13)], abs=1e-5)

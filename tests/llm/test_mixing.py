@@ -36,6 +36,21 @@ def test_shortages_go_to_siblings_first(spark, rng):
         assert got == pytest.approx(want)
 
 
+def test_unlisted_values_take_part_or_make_no_room(spark):
+    rows = [("web", "en", 100.0), ("web", "it", 900.0), ("feed", "en", 5000.0), ("feed", "", 40.0)]
+    leaves = spark.createDataFrame(rows, "domain string, lang string, tokens double")
+
+    def budgets(lang):
+        weights = ({"web": 0.6, "feed": 0.4}, lang)
+        return {(r[0], r[1]): r.budget for r in leaf_budgets(leaves, ("domain", "lang"), weights, 800, 1).select("domain", "lang", "budget").collect()}
+
+    # Italian has no weight, so the web can take 100 tokens and the feed gets what is left.
+    assert budgets({"en": 1.0}) == pytest.approx({("web", "en"): 100, ("feed", "en"): 700})
+    web, feed = shared({"en": (0.9, 100), "it": (0.1, 900)}, 480), shared({"en": (0.9, 5000), "": (0.1, 40)}, 320)
+    want = {("web", k): v for k, v in web.items()} | {("feed", k): v for k, v in feed.items()}
+    assert budgets({"en": 0.9, None: 0.1}) == pytest.approx(want)
+
+
 def test_documents_fill_but_never_exceed_their_budget(as_docs, rng):
     docs = [document(i, "w " * rng.randint(1, 40), lang=rng.choice(["en", "de"])) for i in range(3000)]
     sizes = {d[0]: len(d[1].split()) for d in docs}

@@ -2,9 +2,11 @@
 
 Trust spreads from well-known good hosts to the hosts they link to.  Distrust
 spreads backwards, from blocked hosts to those that link to them.  Both are
-personalised PageRanks over the host graph.  As a blocked host shares its distrust out
-among all that link to it, verdicts use blame instead: it runs the same way, but counts
-by the share of a host's own links, however many others link to the same place.
+personalised PageRanks over the host graph.  Both are shared out among all hosts that
+they reach, so they shrink with the graph.  Verdicts therefore compare blame and credit,
+which run the same two ways but don't shrink: a host takes over the blame of those it
+links to by their share of its own links, and the credit of those that link to it by
+their share of the links it gets.
 """
 
 from __future__ import annotations
@@ -69,37 +71,51 @@ def host_links(pages: DataFrame, host: Column, html_col: str = "html") -> DataFr
     )
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
-    """``host``, ``trust``, ``distrust`` and ``blame`` after ``rounds`` steps.
+# Each score, and the seeds that it starts from.
+SEEDED_BY = {"trust": "trust", "credit": "trust", "distrust": "distrust", "blame": "distrust"}
 
-    ``seeds`` has ``host``, ``kind`` ('trust' or 'distrust') and ``mass``.  Trust follows the
-    links and distrust runs against them; each host passes its score on in
-    proportion to its links.  Blame starts like distrust, and each host takes over that
-    of the hosts it links to in proportion to its links.  Hosts that none reaches are left out.
+
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, rounds_at_once: int = 8
+) -> DataFrame:
+    """``host`` with its ``trust``, ``distrust``, ``credit`` and ``blame``.
+
+    ``seeds`` has ``host``, ``kind`` ('trust' or 'distrust') and ``mass``.  Trust and
+    credit follow the links; distrust and blame run against them.  The scores
+    are written every few rounds, until none changes by more than ``tolerance`` in
+    a round.  They are then within ``tolerance * damping / (1 - damping)`` of
+    their limits.  Hosts that no score reaches are left out.
     """
-    ways = links.select(F.lit("trust").alias("kind"), "source", "target", "links").unionByName(
-        links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
+    out = links.groupBy("source").agg(F.sum("links").alias("out"))
+    into = links.groupBy("target").agg(F.sum("links").alias("into"))
+    shares = links.join(out, "source").join(into, "target")
+    way = lambda kind, host, target, total: F.struct(
+        F.lit(kind).alias("kind"), F.col(host).alias("host"), F.col(target).alias("to"), (F.col("links") / F.col(total)).alias("part")
     )
-    total = ways.groupBy("kind", "source").agg(F.sum("links").alias("total"))
-    parts = ways.join(total, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("part"))
-    # A link's part in its source's links serves trust one way and blame the other.
-    way = lambda kind, host, target: F.struct(F.lit(kind).alias("kind"), F.col(host).alias("host"), F.col(target).alias("target"))
-    both = F.array(way("trust", "source", "target"), way("blame", "target", "source"))
-    edges = staged(
-        parts.select(F.explode(F.when(F.col("kind") == "trust", both).otherwise(F.array(way("distrust", "source", "target")))).alias("way"), "part")
-        .select("way.*", "part"),
-        "host-links",
+    ways = F.array(
+        way("trust", "source", "target", "out"), way("blame", "target", "source", "out"),
+        way("distrust", "target", "source", "into"), way("credit", "source", "target", "into"),
     )
-    seeds = seeds.select("kind", "host", "mass").unionByName(seeds.where("kind = 'distrust'").select(F.lit("blame").alias("kind"), "host", "mass"))
-    start = seeds.select("kind", "host", (F.col("mass") * (1 - damping)).alias("score"))
-    scores = seeds.select("kind", "host", F.col("mass").alias("score"))
-    for _ in range(rounds):
-        moved = scores.join(edges, ["kind", "host"]).select(
-            "kind", F.col("target").alias("host"), (F.col("score") * F.col("part") * damping).alias("score")
+    edges = staged(shares.select(F.explode(ways).alias("way")).select("way.*"), "host-links")
+    start = seeds.withColumnRenamed("kind", "seed").join(
+        seeds.sparkSession.createDataFrame(list(SEEDED_BY.items()), "kind string, seed string"), "seed"
+    ).select("kind", "host", (F.col("mass") * (1 - damping)).alias("score"))
+    scores, change = start, 1.0
+    while change > tolerance:
+        for _ in range(rounds_at_once):
+            last = scores
+            moved = scores.join(edges, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), (F.col("score") * F.col("part") * damping).alias("score")
+            )
+            scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        both = scores.withColumn("before", F.lit(0.0)).unionByName(
+            last.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
         )
-        scores = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        scores = staged(both.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "host-scores")
+        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        scores = scores.drop("before")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return scores.groupBy("host").agg(of("trust"), of("distrust"), of("blame"))
+    return scores.groupBy("host").agg(*map(of, SEEDED_BY))
 
 
 def judge_pages(
@@ -109,7 +125,7 @@ def judge_pages(
     """``id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of each page.
 
     A rule decides first.  Otherwise a host is blocked if its blame reaches
-    ``threshold`` and exceeds its trust.  A host seeds trust or distrust if rules
+    ``threshold`` and exceeds its credit.  A host seeds trust or distrust if rules
     allow or block more than half of its pages.  Pages without a host are allowed
     unless a rule says otherwise.  Repeated rows each get their own result.
     """
@@ -125,8 +141,8 @@ def judge_pages(
         hosts.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) as (kind, mass)")).where("mass > 0.5"),
         "host-seeds",
     )
-    scores = staged(propagate(host_links(pages, host, html_col), seeds), "host-scores")
-    blocked = (F.col("blame") >= threshold) & (F.col("blame") > F.col("trust"))
+    scores = propagate(host_links(pages, host, html_col), seeds)
+    blocked = (F.col("blame") >= threshold) & (F.col("blame") > F.col("credit"))
     return judged.join(scores, "host", "left").select(
         "id", "host", "path", "rule",
         F.coalesce(said, F.when(blocked, "block"), F.lit("allow")).alias("verdict"),

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import read, staged
 
 LEVELS = ("domain", "lang", "source")
+# The weight under None is that of each value not listed, null included.
 WEIGHTS = (
     {"feed": 0.4, "web": 0.6},
-    {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15},
+    {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15, None: 0.05},
     {},
 )
 
@@ -40,25 +41,36 @@ def _share(nodes: DataFrame, parent: list[str], weight: Column) -> DataFrame:
     return fair.withColumn("budget", F.when(F.col("full"), F.col("room")).otherwise(F.col("weight") * level))
 
 
+def _weight(value: Column, by_value: dict[str | None, float]) -> Column:
+    """The weight of a level's value; all weigh the same where none is listed."""
+    if not by_value:
+        return F.lit(1.0)
+    weight = F.lit(float(by_value.get(None, 0.0)))
+    for listed, share in by_value.items():
+        if listed is not None:
+            weight = F.when(value == listed, F.lit(float(share))).otherwise(weight)
+    return weight
+
+
 def leaf_budgets(
-    leaves: DataFrame, levels: tuple[str, ...], weights: tuple[dict[str, float], ...], total: float, max_epochs: int
+    leaves: DataFrame, levels: tuple[str, ...], weights: tuple[dict[str | None, float], ...], total: float, max_epochs: int
 ) -> DataFrame:
     """``leaves`` (the level columns and ``tokens``) with a ``budget`` of tokens each.
 
-    A value that its level's weights don't list weighs 1 where none is listed and
-    nothing otherwise; null counts as the value ''.  Parts without weight are left out.
+    A value that its level's weights don't list has the weight under None, or none
+    without it; where no weight is listed, all values weigh 1.  Null counts as the
+    value ''.  Leaves without weight on some level are left out, and their tokens
+    make no room in the parts above them.
     """
+    for name, by_value in zip(levels, weights, strict=True):
+        leaves = leaves.where(_weight(F.col(name), by_value) > 0)
     parents = leaves.select(F.lit(0).alias("root")).limit(1).withColumn("budget", F.lit(float(total)))
     keys = ["root"]
     leaves = leaves.withColumn("root", F.lit(0)).withColumn("room", F.col("tokens") * float(max_epochs))
     for name, by_value in zip(levels, weights, strict=True):
         nodes = leaves.groupBy(*keys, name).agg(F.sum("room").alias("room"))
         nodes = nodes.join(parents.select(*keys, F.col("budget").alias("parent_budget")), keys).withColumn("part", F.col(name))
-        weight = F.lit(1.0)
-        if by_value:
-            listed = F.create_map(*(F.lit(x) for pair in by_value.items() for x in pair))
-            weight = F.coalesce(F.try_element_at(listed, F.col(name)), F.lit(0.0)).cast("double")
-        parents = _share(nodes.where("room > 0"), keys, weight)
+        parents = _share(nodes.where("room > 0"), keys, _weight(F.col(name), by_value))
         keys = [*keys, name]
     return leaves.join(parents.select(*keys, "budget"), keys).drop("root", "room")
 
@@ -69,7 +81,7 @@ def _place(seed: int, epoch: Column) -> Column:
 
 
 def plan_mix(
-    tokens: DataFrame, levels: tuple[str, ...], weights: tuple[dict[str, float], ...], budget_share: float = 0.5,
+    tokens: DataFrame, levels: tuple[str, ...], weights: tuple[dict[str | None, float], ...], budget_share: float = 0.5,
     max_epochs: int = 4, seed: int = 1,
 ) -> DataFrame:
     """For each leaf: ``epochs`` to take whole and ``cut``, the last place taken of the next epoch.
@@ -117,7 +129,7 @@ def plan_mix(
 
 
 def mix(
-    docs: DataFrame, levels: tuple[str, ...] = LEVELS, weights: tuple[dict[str, float], ...] = WEIGHTS,
+    docs: DataFrame, levels: tuple[str, ...] = LEVELS, weights: tuple[dict[str | None, float], ...] = WEIGHTS,
     id_col: str = "doc_id", text_col: str = "text", seed: int = 1, **options,
 ) -> DataFrame:
     """The chosen documents with all their columns, once for each ``epoch`` (from 0) they are in.
@@ -142,7 +154,7 @@ def mix(
 
 
 def with_domain(docs: DataFrame, feeds: tuple[str, ...] = ("src0",)) -> DataFrame:
-    """Add ``domain``: 'feed' for the named bulk sources, 'web' for all others."""
+    """Set ``domain`` to 'feed' for the named bulk sources and to 'web' for all others."""
     return docs.withColumn("domain", F.when(F.col("source").isin(*feeds), "feed").otherwise("web"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tidemark.llm.components import components
-from tidemark.llm.corpus import read, staged, words
+from tidemark.llm.corpus import read, staged, temporary_tables, words
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 24, 5
@@ -268,6 +268,18 @@ def duplicate_groups(
     alone.  Rows that repeat an id are separate documents; a null id comes after
     all others.  Other columns are ignored.
     """
+    with temporary_tables(docs.sparkSession):
+        grouped = staged(_grouped(docs, id_col, text_col, threshold), "groups", keep=True)
+    # By id, with a null id last, then by row.
+    rank = F.struct(F.col("id").isNull(), "id", "row")
+    kept = grouped.groupBy("group").agg(F.min(rank).alias("kept"), F.count("*").alias("group_size"))
+    return grouped.join(kept, "group").select(
+        "id", F.col("kept.id").alias("group_id"), "group_size", (F.col("row") == F.col("kept.row")).alias("first")
+    )
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
+    """Each document's ``row`` and ``id`` with the row that names its ``group``."""
     terms = words(F.col(text_col))
     prepared = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
@@ -295,18 +307,11 @@ def duplicate_groups(
         sketches.select("row", "shingles").join(members.select("row").distinct(), "row", "left_semi"), "shingles"
     )
     linked = _linked(members, shingles, threshold)
-    grouped = (
+    return (
         sketches.select("row", "id", "content").join(texts, "content", "left")
         .join(linked, F.col("text") == F.col("node"), "left")
         .select("row", "id", F.coalesce("component", "text", "row").alias("group"))
     )
-    grouped = staged(grouped, "groups")
-    # By id, with a null id last, then by row.
-    rank = F.struct(F.col("id").isNull(), "id", "row")
-    kept = grouped.groupBy("group").agg(F.min(rank).alias("kept"), F.count("*").alias("group_size"))
-    return grouped.join(kept, "group").select(
-        "id", F.col("kept.id").alias("group_id"), "group_size", (F.col("row") == F.col("kept.row")).alias("first")
-    )
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
