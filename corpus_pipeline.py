@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import decontamination, mixing, near_duplicates, secrets, toxicity
-from tidemark.llm.corpus import read, staged
+from tidemark.llm.corpus import read, staged, temporary_tables
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,8 +47,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; each stage's result is written and read again."""
+    """Apply all stages to the table ``documents``; each stage's result is written and read again.
+
+    What a stage wrote besides its result is deleted before the next one starts.
+    """
     docs = read(spark, root, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, root), name.replace(" ", "-"))
+        with temporary_tables(spark):
+            docs = staged(stage(spark, docs, root), name.replace(" ", "-"), keep=True)
     return docs
