@@ -9,6 +9,11 @@ from ``as_of``: week -1 is ``as_of - 7`` to ``as_of - 1``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -588,3 +593,103 @@ def changed_answers(old: DataFrame, new: DataFrame) -> DataFrame:
     same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in ["status", "is_focus", "is_watch"]]
     pairs = [f"{version}_{c}" for c in answers for version in ("old", "new")]
     return before.join(after, key).where(~(same[0] & same[1] & same[2])).select(*key, *pairs)
+
+
+def conversion_drivers(weekly: DataFrame, config_rows: DataFrame) -> DataFrame:
+    """Split the last week's change in conversions into reach, click rate and conversion rate.
+
+    Conversions are reach x clicks per person reached x conversions per click.
+    Each factor's part is its relative change, in logarithms, times the
+    logarithmic mean of both weeks' conversions, so the parts add up to the change.
+    """
+    measures = ["conversions", "impressions", "sends", "clicks"]
+    of = lambda measure, week: F.max(F.when(F.col("week") == week, F.col(measure)))
+    weeks = weekly.where(F.col("week").isin(-1, -2)).groupBy(*BCA).agg(
+        *[of(m, -1).alias(m) for m in measures], *[of(m, -2).alias(f"prior_{m}") for m in measures]
+    )
+    rows = config_rows.select(*BCA).join(weeks, BCA, "left")
+    shown = F.col("impressions").isNotNull() & F.col("prior_impressions").isNotNull()
+    reach, prior_reach = (F.when(shown, F.col(f"{p}impressions")).otherwise(F.col(f"{p}sends")) for p in ("", "prior_"))
+    rows = rows.select(
+        "*", reach.alias("reach"), prior_reach.alias("prior_reach"),
+        (F.col("conversions") - F.col("prior_conversions")).alias("change"),
+    )
+    factors = ["reach", "clicks", "conversions"]
+    known = reduce(and_, [F.coalesce(F.col(f"{p}{f}") > 0, F.lit(False)) for f in factors for p in ("", "prior_")])
+    grown = {f: F.log(F.col(f) / F.col(f"prior_{f}")) for f in factors}
+    mean = F.when(F.col("change") == 0, F.col("conversions").cast("double")).otherwise(F.col("change") / grown["conversions"])
+    parts = {
+        "reach": grown["reach"],
+        "click_rate": grown["clicks"] - grown["reach"],
+        "conversion_rate": grown["conversions"] - grown["clicks"],
+    }
+    rows = rows.select("*", *[F.when(known, mean * part).alias(f"from_{name}") for name, part in parts.items()])
+    along = [F.col(f"from_{name}") * F.signum("change") for name in parts]
+    main = F.when(F.col("change") == 0, F.lit(None).cast("string"))
+    for name, part in zip(parts, along):
+        main = main.when(part >= F.greatest(*along), F.lit(name))
+    return rows.select(
+        "brand", "channel", "conversions", "prior_conversions", "change", *[f"from_{name}" for name in parts],
+        main.alias("main_driver"),
+    )
+
+
+# Weeks that a level must last, and the price of a shift in units of the usual weekly variance.
+LEVEL_WEEKS = 3
+SHIFT_PRICE = 3.0
+LEVEL_SHIFTS = (
+    "brand string, channel string, week int, week_start date, level_before double, level_after double, change_pct double"
+)
+
+
+def level_cuts(values: np.ndarray) -> tuple[int, ...]:
+    """Where to cut a series into levels of at least ``LEVEL_WEEKS`` values, at the lowest cost.
+
+    The cost is the squared distance of the values from their level's mean
+    plus, for each cut, ``SHIFT_PRICE`` times the variance between neighbours
+    times the logarithm of the length.  At equal cost fewer, then earlier cuts win.
+    The best cutting of each beginning is found from those of shorter ones.
+    """
+    n = len(values)
+    if n < 2 * LEVEL_WEEKS:
+        return ()
+    scale = np.abs(values).max() or 1.0
+    x = (values - values.mean()) / scale
+    price = SHIFT_PRICE * np.mean(np.diff(x) ** 2) / 2 * np.log(n)
+    total, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (x, x * x))
+    best: dict[int, tuple[float, int, tuple[int, ...]]] = {0: (-price, -1, ())}
+    for end in range(LEVEL_WEEKS, n + 1):
+        options = []
+        for start in range(0, end - LEVEL_WEEKS + 1):
+            if start in best:
+                cost, cuts, places = best[start]
+                spread = squares[end] - squares[start] - (total[end] - total[start]) ** 2 / (end - start)
+                options.append((cost + price + max(spread, 0.0), cuts + 1, (*places, start) if start else ()))
+        least = min(options)[0]
+        best[end] = min((o for o in options if o[0] <= least + 1e-12 * n), key=lambda o: o[1:])
+    return best[n][2]
+
+
+def channel_level_shifts(metrics: DataFrame) -> DataFrame:
+    """The weeks in which the level of a channel's metric changed for good.
+
+    A channel's series has one value a week, so one task takes it whole.
+    """
+
+    def shifts(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("week")
+        values = series["value"].to_numpy(float)
+        cuts = level_cuts(values)
+        borders = [0, *cuts, len(values)]
+        levels = [values[a:b].mean() for a, b in zip(borders, borders[1:])] if cuts else []
+        at = series.iloc[list(cuts)]
+        out = at[["brand", "channel", "week", "week_start"]].copy()
+        out["level_before"], out["level_after"] = levels[:-1], levels[1:]
+        out["change_pct"] = [(b - a) / a * 100 if a else None for a, b in zip(levels, levels[1:])]
+        return out
+
+    weeks = metrics.where(F.col("value").isNotNull()).select(
+        "brand", "channel", F.col("week").cast("int").alias("week"),
+        F.date_add(F.col("as_of"), F.col("week") * 7).alias("week_start"), "value",
+    )
+    return weeks.groupBy("brand", "channel").applyInPandas(shifts, LEVEL_SHIFTS)

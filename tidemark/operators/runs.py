@@ -9,7 +9,7 @@ it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -99,6 +99,58 @@ def unknown_cities(runs: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+# Typos of up to this many edits are found by the letters that the two names share.
+NEAR_EDITS = 2
+# Places that one task compares with a name far from all of them.
+BLOCK_PLACES = 10_000
+
+
+def _with_letters_left_out(name: Column) -> Column:
+    """``name`` and what is left of it without any one or two of its letters."""
+
+    def shorter(text: Column) -> Column:
+        cut = F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
+            lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))),
+        )
+        return F.array_distinct(cut)
+
+    once = shorter(name)
+    return F.array_distinct(F.concat(F.array(name), once, F.flatten(F.transform(once, shorter))))
+
+
+def suggest_cities(unknown: DataFrame, locations: DataFrame) -> DataFrame:
+    """The closest known places to each entry that matches none, however far they are.
+
+    ``distance`` counts the letters to insert, delete or replace, in lower
+    case.  Two names at most ``NEAR_EDITS`` apart are equal once each leaves out
+    as many letters, so a join on what is left finds them.  The few entries that
+    are far from every place are compared with all of them, in blocks.
+    """
+    entries = unknown.where("entry <> ''").groupBy("entry").agg(F.count("*").alias("times"))
+    typed = entries.select("entry", F.lower("entry").alias("name"))
+    places = locations.select("city", F.lower("city").alias("place"))
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        near = pairs.withColumn("distance", F.levenshtein("name", "place"))
+        order = Window.partitionBy("entry").orderBy("distance")
+        return near.withColumn("rank", F.rank().over(order)).where("rank = 1").groupBy("entry").agg(
+            F.min("distance").alias("distance"), F.array_sort(F.collect_list("city")).alias("suggestions")
+        )
+
+    left_out = lambda df, name: df.withColumn("key", F.explode(_with_letters_left_out(F.col(name))))
+    met = left_out(typed, "name").join(left_out(places, "place"), "key").select("entry", "name", "city", "place").distinct()
+    near = closest(met).where(F.col("distance") <= NEAR_EDITS)
+    blocks = places.agg(F.greatest(F.ceil(F.count("*") / BLOCK_PLACES), F.lit(1)).cast("int").alias("blocks"))
+    n_blocks = blocks.first()[0]
+    far = typed.join(near, "entry", "left_anti").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    all_places = places.withColumn("block", F.pmod(F.xxhash64("city"), F.lit(n_blocks)).cast("int"))
+    found = near.unionByName(closest(far.join(all_places, "block")))
+    return entries.join(found, "entry", "left").select(
+        "entry", "times", "distance", F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions")
+    )
+
+
 def backfill_plan(requests: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """Split each request's inclusive date range into chunks of ``chunk_days``."""
     start = F.to_date(F.col("start_date"))

@@ -46,3 +46,51 @@ def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
         F.sum("rainy_hours").alias("rainy_hours"),
         F.sum("hours").alias("hours"),
     )
+
+
+# Size of the percentile sketches: ranks are off by about a quarter of a percent.
+RANK_SIZE = 1000
+# Size of the distinct-hours sketches, as a power of two: counts are off by about one percent.
+HOURS_SIZE = 14
+
+
+def temperature_sketches(observations: DataFrame) -> DataFrame:
+    """Per city and date: the number of temperatures, and sketches of their spread and of the hours stored.
+
+    Sketches of several days can be merged, and no row of the store is needed for it.
+    """
+    temperature = F.when(~F.isnan("temperature_c"), F.col("temperature_c"))
+    return observations.groupBy("city", "date").agg(
+        F.count(temperature).alias("n_values"),
+        F.kll_sketch_agg_double(temperature, F.lit(RANK_SIZE)).alias("temperatures"),
+        F.hll_sketch_agg(F.unix_micros("timestamp"), F.lit(HOURS_SIZE)).alias("hours"),
+    )
+
+
+def temperature_by_period(sketches: DataFrame, periods: list[tuple[str, str]]) -> DataFrame:
+    """Per period and city: percentiles of temperature and about how many hours are stored.
+
+    ``periods`` are pairs of dates, ends included, and may overlap.  Each
+    sketch is handed to the periods that hold its date and merged there, first
+    inside each task.  A city without any temperature in a period has no row.
+    """
+    within = [
+        F.when(F.col("date").between(start, end), F.struct(F.lit(start).alias("start_date"), F.lit(end).alias("end_date")))
+        for start, end in periods
+    ]
+    merged = (
+        sketches.select("*", F.explode(F.array_compact(F.array(*within))).alias("period"))
+        .groupBy("period.start_date", "period.end_date", "city")
+        .agg(
+            F.sum("n_values").alias("n_values"),
+            F.kll_merge_agg_double("temperatures", F.lit(RANK_SIZE)).alias("temperatures"),
+            F.hll_sketch_estimate(F.hll_union_agg("hours")).alias("approx_hours"),
+        )
+        .where("n_values > 0")
+    )
+    shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+    return merged.select(
+        "start_date", "end_date", "city", "n_values",
+        *[F.kll_sketch_get_quantile_double("temperatures", F.lit(q)).alias(name) for name, q in shares.items()],
+        "approx_hours",
+    )

@@ -186,6 +186,21 @@ def channel_health(
     return C.channel_health(r.metrics, r.config_rows).drop("as_of")
 
 
+def channel_level_shifts(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
+    """The weeks in which a channel's usual level changed for good."""
+    return C.channel_level_shifts(_Report(spark, root, as_of, brand).metrics)
+
+
+def conversion_change_drivers(
+    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
+) -> DataFrame:
+    """Why each channel's conversions rose or fell last week."""
+    report = _Report(spark, root, as_of, brand)
+    return C.conversion_drivers(report.weekly, report.config_rows)
+
+
 def drop_alerts(
     spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, brand: str | None = None
 ) -> DataFrame:

@@ -286,6 +286,11 @@ def unknown_cities(spark: SparkSession, root: str) -> DataFrame:
     return R.unknown_cities(read_table(spark, root, "run_requests"), read_table(spark, root, "locations"))
 
 
+def suggest_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The closest known places to each typed entry that matches none."""
+    return R.suggest_cities(unknown_cities(spark, root), read_table(spark, root, "locations"))
+
+
 def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
     """Each request's date range split into chunks of at most seven days."""
     return R.backfill_plan(request_plan(spark, root))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import config
 from tidemark.operators import history as H
 from tidemark.operators import reports as R
+from tidemark.operators import summaries as M
+from tidemark.sources import store
 from tidemark.sources.tables import read_table
 
 
@@ -110,6 +112,23 @@ def monthly_city_climate(spark: SparkSession, root: str) -> DataFrame:
     return H.monthly_city_climate(_store(spark, root))
 
 
+DEFAULT_PERIODS = [("2025-07-01", "2025-12-31"), ("2025-10-01", "2025-12-31"), ("2025-12-25", "2025-12-31")]
+
+
+def temperature_by_period(
+    spark: SparkSession, root: str, periods: list[tuple[str, str]] = DEFAULT_PERIODS, sketches_path: str | None = None
+) -> DataFrame:
+    """Percentiles of temperature and hours stored, per city and period of dates.
+
+    The store is summarised once, at ``sketches_path``; a later call with the
+    same path answers other periods from there.
+    """
+    path = sketches_path or config.output_path(spark, "temperature_sketches")
+    if not store.is_complete_table(spark, path):
+        M.temperature_sketches(_store(spark, root)).write.parquet(path)
+    return M.temperature_by_period(spark.read.parquet(path), periods)
+
+
 # ----------------------------------------------------------------------------
 # The same reports in DuckDB SQL.  Rounding half away from zero "as if exact"
 # is written with integer arithmetic on values scaled to hundredths.

@@ -108,6 +108,44 @@ def write_partitioned_by_date(df: DataFrame, path: str) -> None:
     )
 
 
+# Only this type of stored time has smallest and largest values that a filter can skip data by.
+TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+CURVE_BITS = 5
+
+
+def _cells(spark: SparkSession, values: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column``, in order, dealt evenly to 2 ** CURVE_BITS cells."""
+    ordered = values.select(column).distinct().repartitionByRange(2**CURVE_BITS, column)
+    numbered, folder = stage(spark, ordered.withColumn("part", F.spark_partition_id()), "cells")
+    config.delete_at_exit(spark, folder)
+    parts = (numbered.agg(F.max("part")).first()[0] or 0) + 1
+    return numbered.select(column, F.floor(F.col("part") * 2**CURVE_BITS / parts).cast("int").alias(f"{column}_cell"))
+
+
+def write_clustered(spark: SparkSession, df: DataFrame, path: str, files: int | None = None) -> None:
+    """Write an observation table to ``path`` so that a filter on city, on time or on both reads little of it.
+
+    Files follow a Z-order curve over cities and days: each holds a few
+    neighbouring cities for a stretch of days.  A reader skips the files, and
+    the row groups in them, whose smallest and largest values rule them out.
+    ``files`` defaults to the session's number of shuffle partitions.
+    """
+    rows = require_columns(conform(df)).withColumn("_day", F.to_date("timestamp"))
+    placed = rows.join(_cells(spark, df, "city"), "city").join(_cells(spark, rows, "_day"), "_day")
+    bits = [
+        F.shiftleft(F.shiftright(F.col(cell), i).bitwiseAND(1), 2 * i + shift)
+        for i in range(CURVE_BITS) for cell, shift in (("city_cell", 1), ("_day_cell", 0))
+    ]
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    curve = placed.withColumn("_curve", sum(bits, F.lit(0))).repartitionByRange(files, "_curve", "city", "timestamp")
+    before = spark.conf.get(TIMESTAMP_TYPE)
+    spark.conf.set(TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    try:
+        curve.sortWithinPartitions("_curve", "city", "timestamp").select(*schemas.OBSERVATION_NAMES).write.parquet(path)
+    finally:
+        spark.conf.set(TIMESTAMP_TYPE, before)
+
+
 def stage(spark: SparkSession, df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """Write ``df`` to a fresh staging folder; return it read back, and the folder.
 
@@ -144,15 +182,20 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
         _rename(spark, found[-1].getPath().getParent().toString(), path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
+def replace_table(spark: SparkSession, df: DataFrame, path: str, clustered: bool = False) -> None:
     """Replace the whole table at ``path`` with ``df``, which may be computed from it.
 
+    With ``clustered`` the new version is laid out by ``write_clustered``.
+
     The new version is written beside the table and renamed into place.  The
     old one stays at ``<path>.replaced-<id>`` for running readers; delete it
     when none is left.
     """
     base, version = path.rstrip("/"), uuid.uuid4().hex[:12]
-    require_columns(conform(df)).write.parquet(f"{base}.next-{version}")
+    if clustered:
+        write_clustered(spark, df, f"{base}.next-{version}")
+    else:
+        require_columns(conform(df)).write.parquet(f"{base}.next-{version}")
     if path_exists(spark, base):
         _rename(spark, base, f"{base}.replaced-{version}")
     _rename(spark, f"{base}.next-{version}", base)
@@ -287,6 +330,7 @@ __all__ = [
     "require_columns",
     "stage",
     "with_hour_day",
+    "write_clustered",
     "write_hour_days",
     "write_partitioned_by_date",
 ]
