@@ -156,14 +156,14 @@ def test_the_kept_summary_equals_a_fresh_one(spark, scratch, sf):
     merged = store.merge_observations_upsert(spark, root)
     expected = spark_rows(H.daily_summary_deduped(merged))
     assert_same_rows(spark_rows(store.refresh_daily_summary(spark, root)), expected)
-    # One load per run, shuffled, the first one twice.
+    # Loads in another order, the first one twice.
     store_path, summary = (f"{scratch}/{n}-{uuid.uuid4().hex[:8]}" for n in ["hours", "days"])
     store.start_summary(spark, read_table(spark, root, "hourly_weather"), store_path, summary)
     runs = read_table(spark, root, "run_requests")
     ledger = ingest.load_ledger(read_table(spark, root, "payloads"), read_table(spark, root, "weather_codes"))
     ids = [r.run_id for r in runs.select("run_id").distinct().collect()]
     random.Random(3).shuffle(ids)
-    for run_id in ids[:6] + ids[:1] + ids[6:]:
-        store.refresh_summary(spark, ingest.ledger_rows(ledger, runs.where(F.col("run_id") == run_id)), store_path, summary)
+    for group in [ids[:1], ids[1:2], ids[2:3], ids[:1], ids[3:]]:
+        store.refresh_summary(spark, ingest.ledger_rows(ledger, runs.where(F.col("run_id").isin(group))), store_path, summary)
     assert_same_rows(spark_rows(M.read_daily_summary(spark, summary)), expected)
     assert_same_rows(spark_rows(conform(read_store(spark, store_path))), spark_rows(merged))

@@ -634,6 +634,41 @@ def conversion_drivers(weekly: DataFrame, config_rows: DataFrame) -> DataFrame:
     )
 
 
+# What a quarter counts its weekly cards as, by their status.
+CARD_COUNTS = {"on_track": "On track", "watch": "Watch", "underperforming": "Underperforming", "no_data": "No data"}
+
+
+def quarter_review(daily: DataFrame, cards: DataFrame, config: DataFrame, start: str) -> DataFrame:
+    """Each configured channel's metric in the quarter from ``start`` against the one before.
+
+    Ratios are taken from sums over the whole quarter.  ``cards`` are the
+    weekly cards of the quarter, counted by status; one without a status is undecided.
+    """
+    first = F.to_date(F.lit(start))
+    quarter = F.when(F.col("date").between(first, F.date_sub(F.add_months(first, 3), 1)), "now").when(
+        (F.col("date") >= F.add_months(first, -3)) & (F.col("date") < first), "before"
+    )
+    key = ["brand", "channel"]
+    sums = daily.withColumn("quarter", quarter).where(F.col("quarter").isNotNull()).groupBy(*key, "quarter").agg(
+        *[F.sum(m).alias(m) for m in schemas.EXPORT_MEASURES], F.count("*").alias("days")
+    )
+    metrics = sums.join(config.select(*key, "metric"), key).select(*key, "quarter", "days", metric_value().alias("value"))
+    of = lambda name, quarter: F.max(F.when(F.col("quarter") == quarter, F.col(name)))
+    both = metrics.groupBy(*key).agg(
+        of("value", "now").alias("value"), of("value", "before").alias("prior_value"),
+        of("days", "now").alias("days"), of("days", "before").alias("prior_days"),
+    )
+    counts = cards.groupBy(*key).agg(
+        *[F.count_if(F.col("status") == status).alias(name) for name, status in CARD_COUNTS.items()],
+        F.count_if(F.col("status").isNull()).alias("undecided"),
+    )
+    zero = lambda name: F.coalesce(F.col(name), F.lit(0).cast("long")).alias(name)
+    return config.select(*key, "metric").join(both, key, "left").join(counts, key, "left").select(
+        *key, "metric", "value", "prior_value", pct_change(F.col("value"), F.col("prior_value")).alias("delta_pct"),
+        *map(zero, ["days", "prior_days", *CARD_COUNTS, "undecided"]),
+    )
+
+
 # Weeks that a level must last, and the price of a shift in units of the usual weekly variance.
 LEVEL_WEEKS = 3
 SHIFT_PRICE = 3.0

@@ -8,6 +8,10 @@ hourly rows.
 
 from __future__ import annotations
 
+from math import factorial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,3 +81,45 @@ def weather_conversion_regression(spark: SparkSession, root: str) -> DataFrame:
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         r2.alias("r2"),
     )
+
+
+# Days of each kind that a brand needs, and how often its days are drawn anew.
+MIN_KIND_DAYS = 3
+REPLICATES = 4000
+RAIN_EFFECT = "brand string, rainy_days long, dry_days long, difference double, low double, high double"
+
+
+def poisson_weights(seeds: np.ndarray, replicates: int = REPLICATES) -> np.ndarray:
+    """A Poisson weight with mean 1 for each seed and replicate, the same for a seed wherever it is drawn."""
+    steps = np.cumsum([np.exp(-1.0) / factorial(k) for k in range(12)])
+    uniform = np.stack([np.random.default_rng(int(seed) & (2**64 - 1)).random(replicates) for seed in seeds])
+    return np.searchsorted(steps, uniform)
+
+
+def _brand_effect(days: pd.DataFrame) -> pd.DataFrame:
+    days = days.sort_values(["date", "conversions"])
+    rainy, conversions = days["rainy"].to_numpy(bool), days["conversions"].to_numpy(float)
+    if min(rainy.sum(), (~rainy).sum()) < MIN_KIND_DAYS:
+        return pd.DataFrame([], columns=[c.split()[0] for c in RAIN_EFFECT.split(", ")])
+    weights = poisson_weights(days["seed"].to_numpy())
+    with np.errstate(invalid="ignore"):
+        wet, dry = ((conversions[kind] @ weights[kind]) / weights[kind].sum(axis=0) for kind in (rainy, ~rainy))
+    low, high = np.nanpercentile(wet - dry, [2.5, 97.5])
+    return pd.DataFrame([{
+        "brand": days["brand"].iloc[0], "rainy_days": rainy.sum(), "dry_days": (~rainy).sum(),
+        "difference": conversions[rainy].mean() - conversions[~rainy].mean(), "low": low, "high": high,
+    }])
+
+
+def rain_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: how many more conversions rainy days bring than dry ones, with a 95% interval.
+
+    The interval comes from a bootstrap in which each day has a Poisson weight
+    drawn from a seed of its own, so neither partitions nor other brands change
+    it.  A brand has one row per day, so one task takes it whole.
+    """
+    days = brand_days(spark, root).where(F.col("conversions").isNotNull()).select(
+        "brand", "date", (F.col("rain_mm") > 0).alias("rainy"), F.col("conversions").cast("double").alias("conversions"),
+        F.xxhash64("brand", "date").alias("seed"),
+    )
+    return days.groupBy("brand").applyInPandas(_brand_effect, RAIN_EFFECT)

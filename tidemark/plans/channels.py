@@ -7,6 +7,8 @@ latest-upload rule, and reports as of a report date (default 2025-12-29).
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -304,6 +306,16 @@ def snapshot_backfill(
     return read_cards(spark, path)
 
 
+def quarter_review(spark: SparkSession, root: str, start: str = "2025-10-01") -> DataFrame:
+    """How each channel did in the quarter from ``start``, against the one before and by its weekly cards."""
+    first = date.fromisoformat(start)
+    monday = first + timedelta(days=-first.weekday() % 7)
+    last = (first.replace(day=1) + timedelta(days=95)).replace(day=1) - timedelta(days=1)
+    lines, channels = accepted_lines(spark, root), _config(spark, root)
+    cards = C.channel_cards(lines, channels, monday.isoformat(), last.isoformat())
+    return C.quarter_review(E.latest_rows(lines), cards, channels, start)
+
+
 def brand_dashboard(
     spark: SparkSession, root: str, brand: str = DEFAULT_BRAND, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark import config, schemas
 from tidemark.functions import coerce_number, parse_hour_text
 from tidemark.operators import payloads as P
+from tidemark.operators import places
 from tidemark.operators import runs as R
 from tidemark.sources import store
 from tidemark.sources.tables import read_store, read_table
@@ -296,6 +297,19 @@ def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
     return R.backfill_plan(request_plan(spark, root))
 
 
+def payload_places(spark: SparkSession, root: str) -> DataFrame:
+    """Check every accepted answer against the known places: which is nearest, and is it the wrong one."""
+    config.use_utc(spark)
+    body = F.col("_parsed")
+    answers = P.accepted_payloads(screened_payloads(spark, root)).select(
+        "request_id", "city", coerce_number(body["latitude"]).alias("latitude"), coerce_number(body["longitude"]).alias("longitude")
+    )
+    # Several joins read the answers, so their bodies are parsed for one written table.
+    answers, folder = store.stage(spark, answers.where(places.on_globe(F.col("latitude"), F.col("longitude"))), "answers")
+    config.delete_at_exit(spark, folder)
+    return places.payload_places(answers, read_table(spark, root, "locations"))
+
+
 def late_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Payloads that landed on a later UTC day than their run."""
     config.use_utc(spark)
