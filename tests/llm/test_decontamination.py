@@ -55,6 +55,22 @@ def test_capitals_of_every_script_are_no_edits():
     assert found == [[(n, 4, 4 + len(item), 0)] for n, item in enumerate(items)]
 
 
+def test_short_passages_must_stand_unchanged():
+    items = ["the red fox", "yes", "name three primes"]
+    texts = ["see: The red\nfox!", "the red foxes", "breathe red fox", " YES\n", "yes and no", "name thre primes", "", "name three primes"]
+    found = PassageFinder([4, 5, 6], items).search([t.encode() for t in texts])
+    assert found == [[(4, 5, 16, 0)], [], [], [(5, 1, 4, 0)], [], [], [], [(6, 0, 17, 0)]]
+
+
+def test_blocks_of_passages_find_the_same(spark, as_docs, rng):
+    items = [(i, prose(rng, 20)) for i in range(5)]
+    docs = as_docs(ODD + [document(i, f"{prose(rng, 9)} {items[i % 5][1]} {items[i % 4][1]}") for i in range(8)])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole, parts = (sorted(map(tuple, find_leaks(docs, benchmark, block_bytes=n).collect())) for n in (1 << 20, 200))
+    assert whole == parts and len(whole) == 16
+    assert drop_leaks(docs, benchmark, block_bytes=200).count() == len(ODD)
+
+
 def test_empty_tables(spark, as_docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert find_leaks(as_docs(ODD), nothing).count() == 0

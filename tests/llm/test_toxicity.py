@@ -33,6 +33,15 @@ def test_pairs_of_terms_are_learnt(spark, as_docs, rng):
     assert kept.schema == docs.schema and kept.where("doc_id is null or doc_id >= 900 and doc_id < 906 and text is null").count() >= 1
 
 
+def test_repeated_ids_do_not_enlarge_the_sample(spark, as_docs, monkeypatch):
+    sizes = []
+    monkeypatch.setattr("tidemark.llm.toxicity.fit_machine", lambda lists, labels, terms: sizes.append(len(labels)))
+    # Made up for the tests.
+    docs = as_docs([document(i % 7 if i < 20 else 3, f"awful text {i}") for i in range(300)])
+    train(docs, spark.createDataFrame([(i, i % 2) for i in range(7)] * 2, "doc_id long, toxic int"), max_rows=4, min_rows=1)
+    assert sizes == [4]
+
+
 def test_without_labels_every_document_stays(spark, as_docs):
     model = train(as_docs(ODD), spark.createDataFrame([], "doc_id long, toxic int"))
     assert model.weights.size == 0

@@ -9,7 +9,7 @@ import io
 from pyspark.sql.datasource import EqualTo
 
 from tidemark.config import scratch_path
-from tidemark.llm.warc import WarcReader, archived_pages, decode_records, page_records, register
+from tidemark.llm.warc import WarcReader, WarcSource, archived_pages, decode_records, page_records, register
 
 LONG = "é\r\n\r\nWARC/1.1\r\n" * 200
 
@@ -52,6 +52,13 @@ def test_plain_archives_from_elsewhere():
     assert not list(decode_records(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(record))), lambda row: False, True))
 
 
+def test_a_path_without_a_file_system_lies_on_the_default_one():
+    cluster = type("OnCluster", (WarcSource,), {"default_store": "hdfs://names:8020/"})
+    assert cluster({"path": "/a/b"}).folder == "hdfs://names:8020/a/b"
+    assert cluster({"path": "file:/a/b"}).folder == "file:/a/b"
+    assert WarcSource({"path": "/a/b"}).folder == "file:///a/b"
+
+
 def test_no_pages(spark, scratch):
     table(spark)[1].limit(0).write.mode("overwrite").parquet(f"{scratch}/none/pages.parquet")
     assert archived_pages(spark, f"{scratch}/none").count() == 0

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read
+from tidemark.llm.corpus import read, staged
 
 Q = 8
 FOUND = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
@@ -41,6 +41,12 @@ def lowered(text: bytes) -> bytes:
     return small.replace("ς", "σ").encode()
 
 
+def _inside_word(text: np.ndarray, at: int, size: int) -> bool:
+    """Whether a letter or digit outside the part from ``at`` touches one inside it."""
+    letter = lambda i: 0 <= i < len(text) and (text[i] >= 128 or chr(text[i]).isalnum())
+    return (letter(at - 1) and letter(at)) or (letter(at + size - 1) and letter(at + size))
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """The substring of eight bytes at each place, as one number; none for fewer than eight."""
     grams = data.astype(np.uint64)
@@ -77,19 +83,24 @@ def alignment(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[
 class PassageFinder:
     """An index of passages, and the search of many texts for them.
 
-    A passage may differ by ``edits`` of its length, counted in UTF-8 bytes.  Short
-    passages for which the lemma would then promise no shared substring get the
-    largest number of edits for which it does.
+    A passage may differ by ``edits`` of its length, counted in UTF-8 bytes.  One of
+    under ``short`` bytes also occurs by chance in changed form, so it must stand
+    unchanged between other words.  One of under ``Q`` bytes, which has no substring
+    to count, must be a text's whole content.
     """
 
     item_ids: list[int]
     passages: list[str]
     edits: float = 0.1
+    short: int = 40
 
     def __post_init__(self) -> None:
         self.items = [_PLAIN[np.frombuffer(lowered(p.encode()), np.uint8)] for p in self.passages]
         sizes = np.array([len(x) for x in self.items], np.int64)
-        self.budget = np.minimum((sizes * self.edits).astype(np.int64), (sizes - Q) // Q)
+        self.budget = np.where(sizes < self.short, 0, np.minimum((sizes * self.edits).astype(np.int64), (sizes - Q) // Q))
+        self.tiny: dict[bytes, list[int]] = {}
+        for n in np.flatnonzero(sizes < Q).tolist():
+            self.tiny.setdefault(self.items[n].tobytes().strip(), []).append(n)
         self.needed = sizes - Q + 1 - self.budget * Q
         grams = [_grams(x) for x in self.items]
         every = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
@@ -161,6 +172,10 @@ class PassageFinder:
                 if len(part) < len(passage) - budget:
                     continue
                 exact = part.tobytes().find(passage.tobytes())
+                if len(passage) < self.short:
+                    at = int(start) + exact
+                    if exact < 0 or _inside_word(data[borders[n] : borders[n + 1]], at - borders[n], len(passage)):
+                        continue
                 if exact >= 0:
                     cost, begin, end = 0, exact, exact + len(passage)
                 else:
@@ -178,6 +193,12 @@ class PassageFinder:
                         continue
                     results[n].pop()
                 results[n].append((item, begin, end, cost))
+        if self.tiny:
+            for n, (begin, end) in enumerate(zip(borders[:-1], borders[1:], strict=True)):
+                # A longer text, blanks around it aside, is no tiny passage.
+                whole = data[begin:end].tobytes()
+                first = len(whole) - len(whole.lstrip())
+                results[n] += [(item, first, len(whole.rstrip()), 0) for item in self.tiny.get(whole.strip(), [])]
         return [
             [
                 (self.item_ids[item], len(text[:begin].decode(errors="ignore")), len(text[:end].decode(errors="ignore")), cost)
@@ -188,55 +209,59 @@ class PassageFinder:
 
 
 def passage_blocks(
-    benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", shortest: int = 40, block_rows: int = 50_000
+    benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text", block_bytes: int = 32 << 20
 ) -> Iterator[PassageFinder]:
-    """Indexes of the benchmark's passages, at most ``block_rows`` in each.
+    """Indexes of the benchmark's passages, about ``block_bytes`` of text in each.
 
-    A benchmark of any size is thus searched block by block.  Passages under
-    ``shortest`` bytes are left out, as they also occur by chance; so are nulls.
-    Repeated rows count once.
+    A benchmark of any size is thus searched block by block, with one index in
+    memory at a time.  Null and blank passages are left out.  Repeated rows count once.
     """
     items = (
         benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        .where((F.octet_length("text") >= shortest) & F.col("id").isNotNull()).distinct()
+        .where(F.col("text").rlike(r"\S") & F.col("id").isNotNull()).distinct()
     )
-    block: list = []
+    block, size = [], 0
     for row in items.orderBy("id", "text").toLocalIterator():
-        block.append(row)
-        if len(block) == block_rows:
+        if size >= block_bytes:
             yield PassageFinder([r["id"] for r in block], [r["text"] for r in block])
-            block = []
+            block, size = [], 0
+        block.append(row)
+        size += len(row["text"].encode())
     yield PassageFinder([r["id"] for r in block], [r["text"] for r in block])
 
 
-def passages_in(text: Column, finders: list[PassageFinder]) -> Column:
+def passages_in(text: Column, finder: PassageFinder) -> Column:
     """The passages in each text: ``item_id``, ``start`` and ``end`` in characters, and ``edits``.
 
     Null and empty texts have none.
     """
+    shared = SparkSession.active().sparkContext.broadcast(finder)
 
-    def searcher(finder: PassageFinder) -> Column:
-        shared = SparkSession.active().sparkContext.broadcast(finder)
-
-        @F.pandas_udf(FOUND)
-        def search(texts: pd.Series) -> pd.Series:
-            return pd.Series([
-                [dict(zip(("item_id", "start", "end", "edits"), one, strict=True)) for one in found]
-                for found in shared.value.search([t.encode() for t in texts])
-            ])
-
-        return search(F.coalesce(text, F.lit("")))
+    @F.pandas_udf(FOUND)
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([
+            [dict(zip(("item_id", "start", "end", "edits"), one, strict=True)) for one in found]
+            for found in shared.value.search([t.encode() for t in texts])
+        ])
 
-    return F.concat(*map(searcher, finders))
+    return search(F.coalesce(text, F.lit("")))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 32 << 20
+) -> DataFrame:
     """One row per benchmark passage in a document: ``id``, ``item_id``, ``start``, ``end`` and ``edits``.
 
     Repeated documents each give their rows; documents without a passage give none.
     """
-    found = passages_in(F.col(text_col), list(passage_blocks(benchmark)))
-    return docs.select(F.col(id_col).alias("id"), F.explode(found).alias("leak")).select("id", "leak.*")
+    leaks = None
+    for finder in passage_blocks(benchmark, block_bytes=block_bytes):
+        # What earlier blocks found is written first, so their indexes are no longer needed.
+        before = leaks and staged(leaks, "leaks")
+        found = docs.select(F.col(id_col).alias("id"), F.explode(passages_in(F.col(text_col), finder)).alias("leak"))
+        leaks = found.select("id", "leak.*")
+        leaks = before.unionByName(leaks) if before else leaks
+    return leaks
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
@@ -245,6 +270,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return leaks.withColumnRenamed("id", "doc_id")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    return docs.where(F.size(passages_in(F.col(text_col), list(passage_blocks(benchmark)))) == 0)
+    for n, finder in enumerate(passage_blocks(benchmark, block_bytes=block_bytes)):
+        rest = staged(docs, "without-leaks") if n else docs
+        docs = rest.where(F.size(passages_in(F.col(text_col), finder)) == 0)
+    return docs

@@ -107,7 +107,8 @@ def train(
     Of their terms, the ``max_terms`` that differ most between the labels become
     features; each must occur in ``min_rows`` documents.  So both the sample and the
     model have a fixed bound, whatever the corpus holds.  Documents that
-    ``held_out`` keeps back, null ids, null labels and repeated labels of one id are not used.
+    ``held_out`` keeps back, null ids and null labels are not used.  Of repeated labels of
+    one id the largest counts, and of repeated documents the one whose text sorts first.
     """
     chosen = staged(
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
@@ -117,7 +118,8 @@ def train(
     )
     sample = staged(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(chosen), "id").select("label", hashed_terms(F.col("text")).alias("terms")),
+        .join(F.broadcast(chosen), "id").groupBy("id").agg(F.first("label").alias("label"), F.min("text").alias("text"))
+        .select("label", hashed_terms(F.col("text")).alias("terms")),
         "toxicity-terms",
     )
     size = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("positive")).first()

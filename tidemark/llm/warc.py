@@ -189,7 +189,12 @@ class WarcReader(DataSourceReader):
 
 
 class WarcSource(DataSource):
-    """Format ``warc``: a folder of archives."""
+    """Format ``warc``: a folder of archives.
+
+    A path that names no file system lies on ``default_store``.
+    """
+
+    default_store = "file:///"
 
     @classmethod
     def name(cls) -> str:
@@ -198,18 +203,32 @@ class WarcSource(DataSource):
     def schema(self) -> str:
         return SCHEMA
 
+    @property
+    def folder(self) -> str:
+        path = self.options["path"]
+        if ":" in path.split("/")[0]:
+            return path
+        if not path.startswith("/"):
+            raise ValueError(f"give the full path of the archives, not {path!r}")
+        scheme, _, rest = self.default_store.partition("://")
+        return f"{scheme}://{rest.split('/')[0]}{path}"
+
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema.names)
+        return WarcReader(self.folder, schema.names)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
             raise ValueError("archives are only added to a folder; use mode 'append'")
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.folder)
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known to the session and let it take filters."""
-    spark.dataSource.register(WarcSource)
+    """Make the format known to the session and let it take filters.
+
+    Paths without a file system lie on the cluster's default one, as for Spark's own formats.
+    """
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or WarcSource.default_store
+    spark.dataSource.register(type("ClusterWarcSource", (WarcSource,), {"default_store": default}))
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
 
 
@@ -236,7 +255,7 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         uri("id").alias("record_id"),
         F.col("url").alias("target_uri"),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("record_date"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("record_date"),
         F.concat(F.lit("sha1:"), "digest").alias("payload_digest"),
         F.when(again, uri("original")).alias("refers_to"),
         F.lit("text/html").alias("identified_type"),
