@@ -221,39 +221,41 @@ def _unsettled_pairs(placed: DataFrame, shingles: DataFrame, threshold: float) -
     )
 
 
-def _linked(members: DataFrame, shingles: DataFrame, threshold: float, rounds: int = 2) -> DataFrame:
+def _linked(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """Components of the texts in ``members`` (``bucket``, ``row``, ``first``) that similar pairs join.
 
     Every text is compared with the first of each of its buckets, so the pairs grow
-    with the texts and not with their square.  In a bucket whose texts still lie in
-    different components, another text becomes the one to compare with, for up to
-    ``rounds`` in all.  Texts of buckets that are still split then meet by their
-    rarest shingles, which finds every similar pair that is left.
+    with the texts and not with their square.  Texts of buckets that still hold
+    several components then meet by their rarest shingles, which finds every similar
+    pair that is left.
     """
-    pairs = members.where("row <> first").select(F.col("first").alias("a"), F.col("row").alias("b")).distinct()
+    pairs = members.where("row <> first").select(F.least("first", "row").alias("a"), F.greatest("first", "row").alias("b")).distinct()
     tested = _compared(pairs, shingles)
-    for turn in range(rounds):
-        linked = staged(components(tested.where(F.col("similarity") >= threshold).select("a", "b")), "linked")
-        placed = staged(
-            members.join(linked, members["row"] == linked["node"], "left")
-            .select("bucket", "row", "first", F.coalesce("component", "row").alias("component")),
-            "placed",
-        )
-        if turn == rounds - 1:
-            met = _unsettled_pairs(placed, shingles, threshold)
-        else:
-            # Texts outside the component of their bucket's first one, and one of them for all to meet.
-            centre = placed.where("row = first").select("bucket", F.col("component").alias("settled"))
-            outside = placed.join(centre, "bucket").where("component <> settled")
-            drawn = F.struct(F.xxhash64(F.lit(turn), "bucket", "row").alias("draw"), "row", "component")
-            chosen = outside.groupBy("bucket").agg(F.min(drawn).alias("next"))
-            met = (
-                placed.join(chosen, "bucket").where("component <> next.component")
-                .select(F.least("row", "next.row").alias("a"), F.greatest("row", "next.row").alias("b")).distinct()
-            )
-        new = _compared(met.join(tested.select("a", "b"), ["a", "b"], "left_anti"), shingles)
-        tested = tested.unionByName(new)
-    return staged(components(tested.where(F.col("similarity") >= threshold).select("a", "b")), "linked")
+    similar = tested.where(F.col("similarity") >= threshold).select("a", "b")
+    linked = staged(components(similar), "linked")
+    placed = staged(
+        members.join(linked, members["row"] == linked["node"], "left")
+        .select("bucket", "row", F.coalesce("component", "row").alias("component")),
+        "placed",
+    )
+    met = _unsettled_pairs(placed, shingles, threshold)
+    new = _compared(met.join(tested.select("a", "b"), ["a", "b"], "left_anti"), shingles)
+    return staged(components(similar.unionByName(new.where(F.col("similarity") >= threshold).select("a", "b"))), "linked")
+
+
+def _centred(members: DataFrame) -> DataFrame:
+    """``members`` (``bucket``, ``row``, ``size``) with the text that each bucket's others are compared with, ``first``.
+
+    That is the text which meets others most often over all its buckets.  Among
+    edited copies of one original, this is the original or the copy closest to it.
+    Two edited copies may differ too much from each other, but rarely from that one.
+    """
+    meetings = members.groupBy("row").agg(F.sum("size").alias("meetings"))
+    centres = (
+        members.join(meetings, "row").groupBy("bucket")
+        .agg(F.min(F.struct((-F.col("meetings")).alias("order"), "row"))["row"].alias("first"))
+    )
+    return members.join(centres, "bucket").select("bucket", "row", "first")
 
 
 def duplicate_groups(
@@ -301,8 +303,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> D
         sketches.select("row", "bands").join(distinct, "row", "left_semi").select("row", F.explode("bands").alias("bucket")),
         "bands",
     )
-    shared = buckets.groupBy("bucket").agg(F.min("row").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")
-    members = staged(buckets.join(shared, "bucket"), "buckets")
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = staged(_centred(staged(buckets.join(sizes, "bucket"), "shared-buckets")), "buckets")
     shingles = staged(
         sketches.select("row", "shingles").join(members.select("row").distinct(), "row", "left_semi"), "shingles"
     )
