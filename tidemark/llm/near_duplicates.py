@@ -154,45 +154,48 @@ def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     return staged(both.select("a", "b", _similarity("a_shingles", "b_shingles").alias("similarity")), "compared")
 
 
-def _prefixes(texts: DataFrame, threshold: float) -> DataFrame:
-    """The rarest shingles of each text: ``token``, ``row``, ``component``, ``size`` and ``rest``.
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each text; the nth occurrence in a text is a token of its own."""
+    for batch in batches:
+        for row, component, one in zip(*(batch.column(c) for c in ("row", "component", "shingles")), strict=True):
+            values = np.frombuffer(one.as_buffer(), "<u4")
+            nth = np.arange(len(values)) - np.searchsorted(values, values)
+            same = lambda x: pa.array(np.full(len(values), x, np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values.astype(np.int64) << 32 | nth), same(row.as_py()), same(component.as_py()), same(len(values))],
+                names=["token", "row", "component", "size"],
+            )
 
-    Two similar texts share so many shingles that, with all shingles in one order, the
-    first common one is early in both.  ``rest`` counts a text's shingles from this one
-    on.  Rare shingles come first, so that few texts meet.  The order follows a
-    histogram of hash ranges, which has the same size for any corpus.
-    """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 18, np.int64)
-        for batch in batches:
-            for one in batch.column("shingles"):
-                np.add.at(total, np.frombuffer(one.as_buffer(), "<u4") >> 14, 1)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["slot", "times"])
-
-    slots = texts.select("shingles").mapInArrow(counted, "slot bigint, times bigint").groupBy("slot").agg(F.sum("times").alias("times"))
-    table = slots.toPandas()
-    times = np.zeros(1 << 18, np.int64)
-    times[table["slot"].to_numpy(np.int64)] = table["times"].to_numpy(np.int64)
-    shared = texts.sparkSession.sparkContext.broadcast(times)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, component, one in zip(*(batch.column(c) for c in ("row", "component", "shingles")), strict=True):
-                values = np.frombuffer(one.as_buffer(), "<u4")
-                size = len(values)
-                nth = np.arange(size) - np.searchsorted(values, values)
-                first = np.argsort(shared.value[values >> 14], kind="stable")[: int(size - threshold * size + 1e-6) + 1]
-                token = values[first].astype(np.int64) << 32 | nth[first]
-                same = lambda x: pa.array(np.full(len(first), x, np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(token), same(row.as_py()), same(component.as_py()), same(size), pa.array(size - np.arange(len(first)))],
-                    names=["token", "row", "component", "size", "rest"],
-                )
-
-    return texts.select("row", "component", "shingles").mapInArrow(
-        cut, "token bigint, row bigint, component bigint, size bigint, rest bigint"
+def _prefixes(texts: DataFrame, threshold: float) -> DataFrame:
+    """The tokens by which each text can meet similar ones: ``token``, ``main``, ``row``, ``component``, ``size`` and ``rest``.
+
+    Two similar texts share so many tokens that, with all tokens in one order, the
+    first common one is early in both.  Tokens that would bring the fewest pairs
+    together come first.  Those of a single component bring none and take up a text's
+    early places, which leaves most texts with nothing to look up.  ``main`` is the
+    component that holds the token most often; ``rest`` counts the text's tokens from
+    this one on that another component has too.
+    """
+    tokens = texts.select("row", "component", "shingles").mapInArrow(
+        _numbered, "token bigint, row bigint, component bigint, size bigint"
+    )
+    shared = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    held = staged(tokens.join(shared.select("token"), "token"), "shared-shingles")
+    holders = (
+        held.groupBy("token", "component").agg(F.count("*").alias("texts"))
+        .groupBy("token").agg(F.sum("texts").alias("texts"), F.max(F.struct("texts", "component")).alias("main"))
+        .select("token", F.col("main.component").alias("main"), ((F.col("texts") - F.col("main.texts")) * F.col("texts")).alias("pairs"))
+    )
+    ordered = (
+        held.join(holders, "token").groupBy("row", "component", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("pairs", "token", "main"))).alias("tokens"))
+    )
+    early = F.floor(F.col("size") * (1 - threshold) + 1e-6) + 1 - (F.col("size") - F.size("tokens"))
+    return (
+        ordered.withColumn("early", early.cast("int")).where("early > 0")
+        .select("row", "component", "size", F.size("tokens").alias("shared"), F.posexplode(F.slice("tokens", F.lit(1), F.col("early"))))
+        .select("col.token", "col.main", "row", "component", "size", (F.col("shared") - F.col("pos")).alias("rest"))
     )
 
 
@@ -204,16 +207,10 @@ def _unsettled_pairs(placed: DataFrame, shingles: DataFrame, threshold: float) -
     split = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
     # Both texts of a bucket of two have met already.
     open_texts = placed.join(split.where("size > 2 and low <> high"), "bucket").select("row", "component").distinct()
-    tokens = staged(_prefixes(staged(shingles.join(open_texts, "row"), "unsettled"), threshold), "rare-shingles")
+    meeting = staged(_prefixes(staged(shingles.join(open_texts, "row"), "unsettled"), threshold), "meeting")
     # One side of a pair lies outside the token's largest component, so a large group does not meet itself.
-    main = (
-        tokens.groupBy("token", "component").agg(F.count("*").alias("texts"))
-        .groupBy("token").agg(F.count("*").alias("components"), F.max(F.struct("texts", "component"))["component"].alias("main"))
-        .where("components > 1").drop("components")
-    )
-    meeting = staged(tokens.join(main, "token"), "meeting")
     x, y = meeting.where("component <> main").alias("x"), meeting.alias("y")
-    # The most that both can share from this shingle on, against what the threshold asks for.
+    # The most that both can share from this token on, against what the threshold asks for.
     enough = F.least("x.rest", "y.rest") * (1 + threshold) >= (F.col("x.size") + F.col("y.size")) * threshold - 1e-6
     return (
         x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & enough)
