@@ -9,10 +9,13 @@ over neighbouring diagonals, which are merged before the span is verified.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import read
+from tidemark.llm.license_texts import TEXTS
 
 # Words outside A-Z, a-z, 0-9 and non-ASCII characters separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -34,16 +37,27 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-text",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-}
+    "under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl",
+    "under the terms of the gnu affero general public license as published by the free software foundation": "agpl",
+    "made available under the terms of the eclipse public license": "epl",
+} | TEXTS
+
+# Votes are kept as bits of longs, one bit for each word pair of a phrase.
+BITS = 63
 
-# Votes are kept as bits of a long, one for each word pair of a phrase.
-MAX_PAIRS = 63
+# Long texts allow more: diagonals may be a word further apart for every so many pairs, and
+# need a vote for every so many, because common word pairs occur by chance.
+PAIRS_PER_WORD = 32
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
+def _length(phrase: str) -> int:
+    return len(re.sub(SEPARATORS, " ", phrase.lower()).split())
+
+
 def _pairs(words: Column) -> Column:
     """The hash of each word with the one after it."""
     following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
@@ -55,13 +69,13 @@ def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str,
     """One row per word pair of every phrase; also a row that every document matches once."""
     known = [(p, label, True) for p, label in phrases.items()] + [(p, label, False) for p, label in notices.items()]
     for phrase, _, _ in known:
-        if not 2 <= len(phrase.split()) <= MAX_PAIRS + 1:
-            raise ValueError(f"a phrase has 2 to {MAX_PAIRS + 1} words: {phrase!r}")
+        if _length(phrase) < 2:
+            raise ValueError(f"a phrase has two words or more: {phrase!r}")
     rows = F.array(
         *(
             F.struct(
                 F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(exact).alias("exact"),
-                F.array(*map(F.lit, phrase.split())).alias("words"),
+                _words(F.lit(phrase)).alias("words"),
             )
             for i, (phrase, label, exact) in enumerate(known)
         )
@@ -91,7 +105,8 @@ def find_licenses(
     A span has ``label``, ``start`` (word number from 0), ``exact`` (a phrase whose
     words all stand together) and ``coverage``, the share of the phrase's word
     pairs found.  A notice counts from a coverage of ``coverage``; diagonals at most
-    ``shift`` words apart are merged.  Null and empty texts have no words and no
+    ``shift`` words apart are merged, in whole licence texts also those further apart
+    by up to one word in 32.  Phrases and notices may have any length from two words.  Null and empty texts have no words and no
     spans.  Repeated rows each get their own result.  Other columns are ignored.
     """
     words = docs.select(
@@ -102,7 +117,12 @@ def find_licenses(
         "row", "id", F.size("words").alias("n_words"),
         F.posexplode(F.concat(F.array(F.lit(0).cast("long")), _pairs(F.col("words")))).alias("place", "pair"),
     )
-    # The phrases are the caller's literals, a few hundred rows, so they are broadcast.
+    longest = max((_length(phrase) for phrase in [*phrases, *notices]), default=0)
+    seen = [f"seen_{i}" for i in range(longest // BITS + 1)]
+    votes_of = lambda i: F.when(F.floor(F.col("at") / BITS) == i, F.expr(f"shiftleft(1L, at % {BITS})")).otherwise(F.lit(0).cast("long"))
+    found = sum((F.bit_count(c) for c in seen[1:]), F.bit_count(seen[0]))
+    allowance = (F.col("n_pairs") / PAIRS_PER_WORD).cast("int")
+    # The phrases are the caller's literals, one row for each of their words, so they are broadcast.
     votes = (
         pairs.join(F.broadcast(_templates(docs.sparkSession, phrases, notices)), "pair")
         .where((F.col("place") == 0) == (F.col("template") == -1))
@@ -110,21 +130,23 @@ def find_licenses(
         .agg(
             F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.first("label").alias("label"),
             F.first("exact").alias("exact"), F.first("n_pairs").alias("n_pairs"),
-            F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen"),
+            *(F.bit_or(votes_of(i)).alias(c) for i, c in enumerate(seen)),
         )
+        .where(found >= allowance)
     )
     along = Window.partitionBy("row", "template").orderBy("start")
-    apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -(2**30)).over(along) > shift)
+    apart = F.col("exact") | (F.col("start") - F.lag("start", 1, -(2**30)).over(along) > F.greatest(F.lit(shift), allowance))
     spans = (
         votes.withColumn("span", F.sum(apart.cast("int")).over(along))
         .groupBy("row", "template", "span")
         .agg(
             *(F.first(c).alias(c) for c in ("id", "n_words", "label", "exact", "n_pairs")),
-            F.min("start").alias("start"), F.bit_or("seen").alias("seen"),
+            F.min("start").alias("start"), *(F.bit_or(c).alias(c) for c in seen),
         )
-        .withColumn("coverage", F.bit_count("seen") / F.greatest("n_pairs", F.lit(1)))
+        .withColumn("found", found)
+        .withColumn("coverage", F.col("found") / F.greatest("n_pairs", F.lit(1)))
     )
-    verified = (F.col("template") >= 0) & F.when(F.col("exact"), F.bit_count("seen") == F.col("n_pairs")).otherwise(
+    verified = (F.col("template") >= 0) & F.when(F.col("exact"), F.col("found") == F.col("n_pairs")).otherwise(
         F.col("coverage") >= coverage
     )
     return spans.groupBy("row").agg(
