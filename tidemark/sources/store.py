@@ -9,6 +9,7 @@ assumed.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+# Lists the columns of a table that ``append`` writes to.  Readers skip names that begin with "_".
+SCHEMA_NOTE = "_columns.json"
+
+
+def _note_schema(spark: SparkSession, path: str, schema: T.StructType | None) -> None:
+    """Keep ``schema`` beside the files at ``path``; None says that only the files can tell it."""
+    note = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{SCHEMA_NOTE}")
+    out = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(note, True)
+    try:
+        out.write(bytearray(schema.json() if schema else "", "utf-8"))
+    finally:
+        out.close()
+
+
+def _noted_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    jvm, place = spark.sparkContext._jvm, f"{path.rstrip('/')}/{SCHEMA_NOTE}"
+    if not path_exists(spark, place):
+        return None
+    note = jvm.org.apache.hadoop.fs.Path(place)
+    source = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(note)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+    return T.StructType.fromJson(json.loads(text)) if text else None
+
+
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """Schema of the Parquet files at ``path`` (merged across files), or None if absent."""
+    """Schema of the Parquet table at ``path``, or None if absent.
+
+    A table that ``append`` has written to has its columns listed beside the
+    files, so this takes the same time for any number of files.  Otherwise the
+    schemas of all files are merged.
+    """
     if not path_exists(spark, path):
         return None
+    noted = _noted_schema(spark, path)
+    if noted is not None:
+        return noted
     return spark.read.option("mergeSchema", "true").parquet(path).schema
 
 
@@ -82,12 +118,16 @@ def append(spark: SparkSession, batch: DataFrame, path: str, partition_by: list[
     Readers see added columns with ``mergeSchema``.
     """
     stored = stored_schema(spark, path)
-    if stored is not None:
-        check_schema_evolution(stored, batch.schema)
+    added = check_schema_evolution(stored, batch.schema) if stored is not None else []
+    if added:
+        # A write that stops half-way may leave files with the new columns or not.
+        _note_schema(spark, path, None)
     writer = batch.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if added or _noted_schema(spark, path) is None:
+        _note_schema(spark, path, T.StructType([*(stored or batch.schema).fields, *(batch.schema[n] for n in added)]))
 
 
 def write_partitioned_by_date(df: DataFrame, path: str) -> None:
