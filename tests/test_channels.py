@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import statistics
+import uuid
 
 import pytest
 
@@ -262,3 +263,16 @@ def test_invalid_lines_are_quarantined_beside_the_valid_ones(spark, scratch):
     root, path = f"{data_dir()}/odd", f"{scratch}/export-quarantine"
     J.accepted_lines(spark, root, path)
     assert_same_rows(spark_rows(spark.read.parquet(path)), spark_rows(J.export_rejects(spark, root)))
+
+
+def test_backfilled_cards_are_returned_without_opening_every_folder(spark, scratch):
+    root, path = f"{data_dir()}/sf0.001", f"{scratch}/cards-{uuid.uuid4().hex[:8]}"
+    cards = J.snapshot_backfill(spark, root, path=path)
+    folders = cards.select("as_of", "brand").distinct().count()
+    assert len(cards.inputFiles()) < folders
+    written = J.read_cards(spark, path)
+    assert len(written.inputFiles()) == folders
+    assert_same_rows(spark_rows(written), spark_rows(cards))
+    # Another backfill to the same place returns the earlier cards too.
+    later = J.snapshot_backfill(spark, root, start="2026-01-05", end="2026-01-05", path=path)
+    assert later.select("as_of").distinct().count() == cards.select("as_of").distinct().count() + 1
