@@ -34,15 +34,17 @@ def brand_days(spark: SparkSession, root: str) -> DataFrame:
     figures = _daily(spark, root).groupBy("brand", "date").agg(
         F.sum("spend").alias("spend"), F.sum("conversions").alias("conversions")
     )
+    homes = read_table(spark, root, "brands").where(F.col("home_city").isNotNull()).select(
+        "brand", "home_city"
+    )
+    # Only these cities' hours are asked for, so the others need no deduplication.
+    stored = read_table(spark, root, "hourly_weather").join(homes.select(F.col("home_city").alias("city")), "city", "left_semi")
     weather = (
-        H.dedupe_observations(read_table(spark, root, "hourly_weather"))
+        H.dedupe_observations(stored)
         .groupBy("city", "date")
         .agg(F.coalesce(F.sum("precipitation_mm"), F.lit(0.0)).alias("rain_mm"))
         .select(F.col("city").alias("home_city"), F.to_date("date").alias("date"), "rain_mm")
     )
-    homes = read_table(spark, root, "brands").where(F.col("home_city").isNotNull()).select(
-        "brand", "home_city"
-    )
     return figures.join(homes, "brand", "inner").join(weather, ["home_city", "date"], "inner")
 
 
