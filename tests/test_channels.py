@@ -11,6 +11,7 @@ import pytest
 import brute_channels as B
 from helpers import data_dir
 from helpers import assert_same_rows, duck, spark_rows
+from tidemark import schemas
 from tidemark.plans import channels as J
 
 SFS = ["sf0.01", "odd"]
@@ -266,7 +267,15 @@ def test_invalid_lines_are_quarantined_beside_the_valid_ones(spark, scratch):
 
 
 def test_backfilled_cards_are_returned_without_opening_every_folder(spark, scratch):
-    root, path = f"{data_dir()}/sf0.001", f"{scratch}/cards-{uuid.uuid4().hex[:8]}"
+    root, path = (f"{scratch}/{n}-{uuid.uuid4().hex[:8]}" for n in ["exports", "cards"])
+    uploaded = dt.datetime(2025, 7, 14, 9)
+    # Two brands with one line each, made up for the test.
+    tables = {
+        "export_lines": [(f"{b}/seo/2025-07-14.csv", 2, "2025-07-10,10,5,,,,1,", uploaded) for b in ["Alder", "Birch"]],
+        "brand_channels": [(b, "seo", "clicks", True, None) for b in ["Alder", "Birch"]],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, schemas.TABLE_SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
     cards = J.snapshot_backfill(spark, root, path=path)
     folders = cards.select("as_of", "brand").distinct().count()
     assert len(cards.inputFiles()) < folders
