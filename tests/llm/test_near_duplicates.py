@@ -7,7 +7,10 @@ from collections import Counter
 
 import numpy as np
 
+import pytest
+
 from llm_rows import ODD, document, prose
+from tidemark.llm import near_duplicates
 from tidemark.llm.components import components
 from tidemark.llm.near_duplicates import _linked, bag_signatures, drop_near_duplicates, duplicate_groups, overlap
 
@@ -70,6 +73,38 @@ def test_every_similar_pair_of_a_large_bucket_is_found(spark, rng):
     assert {r["node"]: r["component"] for r in linked} == {i: i // 2 * 2 for i in range(len(pages))}
 
 
+@pytest.fixture
+def broadcast_limit(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    yield lambda limit: spark.conf.set(name, limit)
+    spark.conf.set(name, before)
+
+
+def test_shingles_are_not_shuffled_to_pick_the_candidates(as_docs, rng, plans, broadcast_limit):
+    broadcast_limit("10k")  # A list of these 2,000 rows is larger.
+    docs = []
+    for i in range(1000):
+        text = prose(rng, 12)
+        docs += [document(2 * i, text), document(2 * i + 1, text + " " + text.split()[0])]
+    found = plans(near_duplicates)
+    groups = duplicate_groups(as_docs(docs)).where("group_size = 2").count()
+    assert groups > 1000
+    for name in ("bands", "shingles"):
+        (plan,) = found[name]
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_rows_are_picked_exactly(spark, broadcast_limit, limit):
+    broadcast_limit(limit)
+    rows = [(p << 33) + i for p in range(3) for i in range(200)]
+    wanted = [r for r in rows if r % 7 == 0 or r % 64 == 63]
+    table = spark.createDataFrame([(r, str(r)) for r in rows], "row long, text string")
+    got = near_duplicates._only(table, spark.createDataFrame([(r,) for r in wanted * 2], "row long"), "wanted")
+    assert sorted(map(tuple, got.collect())) == [(r, str(r)) for r in wanted]
+
+
 def test_signatures_estimate_weighted_similarity():
     counts = np.array([[1, 3, 8, 2, 0, 5], [2, 3, 4, 0, 7, 5]])
     keys = np.arange(1, 7, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)

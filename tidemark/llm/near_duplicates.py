@@ -147,6 +147,18 @@ def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([overlap(a, b) for a, b in zip(left, right, strict=True)])
 
 
+def _only(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """What ``table`` has of the texts whose ``row`` is in ``rows``.
+
+    Row numbers are dense within a partition, so one number holds which of 64
+    neighbours are wanted.  Such a list stays small enough to be sent to every task
+    where a list of rows would not, and the wide ``table`` is then filtered in place
+    instead of being shuffled.
+    """
+    wanted = rows.groupBy(F.expr("row >> 6").alias("block")).agg(F.expr("bit_or(1L << cast(row & 63 as int))").alias("wanted"))
+    return table.join(staged(wanted, name), F.expr("row >> 6 = block and getbit(wanted, cast(row & 63 as int)) = 1"), "left_semi")
+
+
 def _compared(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """``pairs`` (``a``, ``b``) with their exact ``similarity``."""
     side = lambda name: shingles.select(F.col("row").alias(name), F.col("shingles").alias(f"{name}_shingles"))
@@ -297,14 +309,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> D
     )
     distinct = texts.select(F.col("text").alias("row"))
     buckets = staged(
-        sketches.select("row", "bands").join(distinct, "row", "left_semi").select("row", F.explode("bands").alias("bucket")),
+        _only(sketches.select("row", "bands"), distinct, "distinct-texts").select("row", F.explode("bands").alias("bucket")),
         "bands",
     )
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = staged(_centred(staged(buckets.join(sizes, "bucket"), "shared-buckets")), "buckets")
-    shingles = staged(
-        sketches.select("row", "shingles").join(members.select("row").distinct(), "row", "left_semi"), "shingles"
-    )
+    shingles = staged(_only(sketches.select("row", "shingles"), members, "candidates"), "shingles")
     linked = _linked(members, shingles, threshold)
     return (
         sketches.select("row", "id", "content").join(texts, "content", "left")
