@@ -97,9 +97,8 @@ def propagate(
         way("distrust", "target", "source", "into"), way("credit", "source", "target", "into"),
     )
     edges = staged(shares.select(F.explode(ways).alias("way")).select("way.*"), "host-links")
-    start = seeds.withColumnRenamed("kind", "seed").join(
-        seeds.sparkSession.createDataFrame(list(SEEDED_BY.items()), "kind string, seed string"), "seed"
-    ).select("kind", "host", (F.col("mass") * (1 - damping)).alias("score"))
+    seeded = F.array_compact(F.array(*(F.when(F.col("kind") == seed, F.lit(kind)) for kind, seed in SEEDED_BY.items())))
+    start = seeds.select(F.explode(seeded).alias("kind"), "host", (F.col("mass") * (1 - damping)).alias("score"))
     scores, change = start, 1.0
     while change > tolerance:
         for _ in range(rounds_at_once):
